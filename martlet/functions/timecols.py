@@ -42,3 +42,9 @@ def whole_days_between(start: Column | str, end: Column | str) -> Column:
     us = micros_between(start, end)
     whole = F.floor(F.abs(us) / F.lit(MICROS_PER_DAY))
     return F.when(us < 0, -whole).otherwise(whole).cast("int")
+
+
+def ntz_literal(value) -> Column:
+    """A wall-clock literal as ``timestamp_ntz`` (a Python datetime is read without a zone)."""
+    text = value.strftime("%Y-%m-%d %H:%M:%S.%f") if hasattr(value, "strftime") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

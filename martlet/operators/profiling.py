@@ -17,30 +17,36 @@ def _as_text(field: T.StructField, c: Column) -> Column:
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Per column: rows, NULLs, exact distinct non-NULL values, smallest and largest value."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(df.schema.fields):
-        c = F.col(f.name)
-        aggs += [
-            F.count(c).alias(f"_nn{i}"),
-            F.count_distinct(c).alias(f"_d{i}"),
-            F.min(c).alias(f"_min{i}"),
-            F.max(c).alias(f"_max{i}"),
-        ]
-    wide = df.agg(*aggs)
-    rows = [
-        F.struct(
+    """Per column: rows, NULLs, exact distinct non-NULL values, smallest and largest value.
+
+    Each column is profiled on its own: the scan reads that column only, values
+    are counted per distinct value map-side, and only distinct values cross the
+    shuffle.  This avoids expanding every row once per column, which a single
+    aggregate with many exact distinct counts would do.
+    """
+    parts = []
+    for f in df.schema.fields:
+        values = df.groupBy(F.col(f.name).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+        one = values.agg(
+            F.sum("_n").alias("_rows"),
+            F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).alias("_nulls"),
+            F.count("_v").alias("_distinct"),
+            F.min("_v").alias("_min"),
+            F.max("_v").alias("_max"),
+        )
+        parts.append(one.select(
             F.lit(table_name).alias("table_name"),
             F.lit(f.name).alias("column_name"),
-            F.col("_rows").cast("bigint").alias("row_count"),
-            (F.col("_rows") - F.col(f"_nn{i}")).cast("bigint").alias("null_count"),
-            F.col(f"_d{i}").cast("bigint").alias("distinct_count"),
-            _as_text(f, F.col(f"_min{i}")).alias("min_value"),
-            _as_text(f, F.col(f"_max{i}")).alias("max_value"),
-        )
-        for i, f in enumerate(df.schema.fields)
-    ]
-    return wide.select(F.inline(F.array(*rows)))
+            F.coalesce(F.col("_rows"), F.lit(0)).cast("bigint").alias("row_count"),
+            F.col("_nulls").cast("bigint").alias("null_count"),
+            F.col("_distinct").cast("bigint").alias("distinct_count"),
+            _as_text(f, F.col("_min")).alias("min_value"),
+            _as_text(f, F.col("_max")).alias("max_value"),
+        ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def approx_distinct_profile(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.operators import facts, reports, staging
+from martlet.plans.sqltext import half_up as _half_up
 from martlet.sources.tables import read_table, read_tables
 
 
@@ -99,16 +100,6 @@ om AS (
 )"""
 
 
-def _half_up(num: str, den: str, scale: int) -> str:
-    """SQL text for num/den rounded half away from zero, for integral num and positive den."""
-    unit = 10 ** scale
-    return (
-        f"(CASE WHEN ({den}) = 0 THEN NULL ELSE SIGN({num}) * "
-        f"((2 * ABS(CAST({num} AS HUGEINT)) * {unit} + ({den})) // (2 * CAST({den} AS HUGEINT)))"
-        f" / {unit}.0 END)"
-    )
-
-
 ORDER_METRICS_SQL = f"WITH {_ORDER_METRICS_CTE} SELECT * FROM om"
 
 CUSTOMER_STATS_SQL = f"""WITH {_ORDER_METRICS_CTE}

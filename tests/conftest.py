@@ -37,6 +37,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .appName("martlet-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "8g")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
