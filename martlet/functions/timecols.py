@@ -48,3 +48,19 @@ def ntz_literal(value) -> Column:
     """A wall-clock literal as ``timestamp_ntz`` (a Python datetime is read without a zone)."""
     text = value.strftime("%Y-%m-%d %H:%M:%S.%f") if hasattr(value, "strftime") else str(value)
     return F.lit(text).cast("timestamp_ntz")
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def as_event_time(ts: Column | str) -> Column:
+    """A wall-clock time as an instant, reading it as UTC (for watermarks, which need zoned time).
+
+    The mapping is monotone and independent of the session time zone.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _c(ts)))
+
+
+def from_event_time(ts: Column | str) -> Column:
+    """Inverse of :func:`as_event_time`: the wall-clock ``timestamp_ntz`` of an instant."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_c(ts)), F.lit(_EPOCH).cast("timestamp_ntz"))

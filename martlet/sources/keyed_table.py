@@ -1,0 +1,65 @@
+"""A Parquet table updated by key, idempotently, one numbered batch at a time.
+
+Without a table format that offers MERGE, an upsert rewrites the table: the
+current version is read, rows whose key appears in the batch are replaced, and
+the result is written.  Two slots alternate so the last committed version is
+never the one being overwritten; a batch becomes visible only when its commit
+record is written.  Replaying a committed batch is a no-op, and replaying a
+batch whose write was interrupted rewrites the same slot, so a job can be
+stopped and restarted at any point.
+"""
+
+from __future__ import annotations
+
+import os
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+        self.spark = spark
+        self.path = path
+        self.keys = list(keys)
+
+    def _commits_path(self) -> str:
+        return os.path.join(self.path, "_commits")
+
+    def last_commit(self) -> tuple[int, int] | None:
+        """(batch_id, slot) of the newest committed batch, or None."""
+        try:
+            commits = self.spark.read.json(self._commits_path())
+        except AnalysisException:
+            return None
+        row = commits.orderBy(F.col("batch_id").desc()).select("batch_id", "slot").first()
+        return (int(row.batch_id), int(row.slot)) if row else None
+
+    def read(self) -> DataFrame | None:
+        last = self.last_commit()
+        if last is None:
+            return None
+        return self.spark.read.parquet(os.path.join(self.path, f"slot={last[1]}"))
+
+    def merge(self, updates: DataFrame, batch_id: int) -> bool:
+        """Replace rows by key with ``updates`` as batch ``batch_id``; False if already merged."""
+        last = self.last_commit()
+        if last is not None and last[0] >= batch_id:
+            return False
+        current = self.read()
+        if current is None:
+            merged = updates
+        else:
+            incoming = updates.select(*[F.col(k).alias(f"_u_{k}") for k in self.keys]).distinct()
+            match = reduce(lambda a, b: a & b,
+                           [current[k].eqNullSafe(incoming[f"_u_{k}"]) for k in self.keys])
+            kept = current.join(incoming, match, "left_anti")
+            merged = kept.unionByName(updates.select(*current.columns))
+        slot = 0 if last is None else 1 - last[1]
+        merged.write.mode("overwrite").parquet(os.path.join(self.path, f"slot={slot}"))
+        record = self.spark.createDataFrame([(int(batch_id), slot)], "batch_id long, slot int")
+        record.coalesce(1).write.mode("overwrite").json(
+            os.path.join(self._commits_path(), f"batch={int(batch_id)}"))
+        return True
