@@ -284,3 +284,20 @@ SELECT c.customer_state, COUNT(*) FROM ofacts o LEFT JOIN cfacts c ON o.customer
 DAILY_REVENUE_SQL = f"""WITH {ORDER_FACTS}, {LINES}
 SELECT CAST(o.purchase AS DATE) AS day, COALESCE(SUM(CAST(l.price AS DECIMAL(18,2))), 0) AS rev
 FROM lines l JOIN ofacts o ON l.order_id = o.order_id WHERE o.purchase IS NOT NULL GROUP BY 1"""
+
+
+def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from martlet.operators import models
+    return models.late_delivery_scores(*read_tables(spark, data_dir, "shop_orders", "order_items", "customers",
+                                                    "sellers", "products"))
+
+
+def low_review_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from martlet.operators import models
+    return models.low_review_scores(*read_tables(spark, data_dir, "reviews", "shop_orders", "order_items",
+                                                 "payments"))
+
+
+def customer_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from martlet.operators import models
+    return models.rfm_clusters(_person_values(spark, data_dir))
