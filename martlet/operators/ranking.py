@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlet.session import checkpoint_root
+
 
 def top_k_with_ties(df: DataFrame, group_cols: list[str], order: list[Column], k: int,
                     rank_col: str = "rank", dense: bool = False, buckets: int = 64,
@@ -49,6 +51,7 @@ def count_below(df: DataFrame, value: str, out: str, descending: bool = False,
     offsets; each bucket then sums its own smaller values.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     v = F.col(value)
     sort_key = -v if descending else v

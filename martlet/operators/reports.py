@@ -43,8 +43,9 @@ def monthly_performance(metrics: DataFrame) -> DataFrame:
 
 def delivery_quality(metrics: DataFrame) -> DataFrame:
     """Per order status: rows, mean days and value, and share of all order rows."""
-    total = metrics.agg(F.count(F.lit(1))).scalar()
     by_status = mean_by_status(metrics)
+    # the total is summed from the per-status rows, so the subquery shares their shuffle
+    total = by_status.agg(F.sum("orders")).scalar()
     return by_status.select(
         "order_status", "orders", "avg_delivery_days", "avg_order_value",
         round_ratio_double(F.col("orders") * 100, total, 1).alias("pct_of_total"),
