@@ -1,4 +1,4 @@
-"""Learned scores are judged on held-out orders and reviews (area under the ROC curve)."""
+"""Learned scores are measured on held-out orders and reviews (area under the ROC curve)."""
 
 from __future__ import annotations
 

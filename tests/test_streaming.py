@@ -99,7 +99,21 @@ def test_keyed_table_replay_is_noop(spark):
 
 
 def test_snapshot_merge_is_idempotent(spark, sf0001):
-    first = sorted(map(tuple, S.order_snapshot_merge(spark, sf0001).collect()), key=str)
-    sources = {r[4] for r in first}
-    assert sources <= {"snapshot", "feed", "feed_new"}
+    base = tempfile.mkdtemp(prefix="martlet-snapshot-")
+    landed = os.path.join(base, "landed")
+    feed.land_feed(feed.read_feed_stream(spark, sf0001), landed, os.path.join(base, "c1")).awaitTermination()
+    feed.track_current_status(feed.read_feed_stream(spark, sf0001), os.path.join(base, "cur"),
+                              os.path.join(base, "c2")).awaitTermination()
+    current = feed.read_current_status(spark, os.path.join(base, "cur"))
+    created = feed.created_times(feed.read_landed(spark, landed))
+    snapshot = KeyedTable(spark, os.path.join(base, "orders"), ["order_id"])
+    snapshot.merge(feed.snapshot_of_orders(spark.read.parquet(f"{sf0001}/shop_orders.parquet")), 0)
+    feed.merge_feed_into_snapshot(snapshot, current, created, 1)
+    first = sorted(map(tuple, snapshot.read().collect()), key=str)
+    feed.merge_feed_into_snapshot(snapshot, current, created, 2)
+    second = sorted(map(tuple, snapshot.read().collect()), key=str)
+    assert first == second
+    assert {r[4] for r in first} <= {"snapshot", "feed", "feed_new"}
     assert len({r[0] for r in first}) == len(first)
+    new = [r for r in first if r[4] == "feed_new"]
+    assert all(r[1] is None for r in new)
