@@ -29,9 +29,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from martlet.llm.bytes_core import PrefixHash, groups, mix, pieces, ranges, slices
 from martlet.llm.scratch import stored
@@ -241,6 +243,12 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .withColumnRenamed("doc", id_col))
 
 
+@F.pandas_udf(StringType())
+def as_text(kept: pd.Series) -> pd.Series:
+    """Bytes as text, without the halves of characters that a cut went through."""
+    return kept.map(lambda b: b.decode("utf-8", "ignore"), na_action="ignore")
+
+
 def repeated_text_removal(spark, sf_dir: str) -> DataFrame:
     """Digest of what is left of every document once earlier text is removed."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
