@@ -40,8 +40,8 @@ MAX_COMMON = 1 << 20
 _RATIO, _PROBES, _BITS = 1.5, 4, 9
 _SEGMENT_BITS = 1 << 19
 #: Shares of the pair model; a text's probability is the mean over all of them.
-_SHARES = (0.0, 0.05, 0.2, 0.5, 0.8, 0.95)
-_HELD = 1 << 21
+_SHARES = (0.0, 0.1, 0.5, 0.9)
+_HELD = 1 << 22
 _END = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -81,11 +81,14 @@ def _level(n: Column) -> Column:
     return (F.floor(F.log(n) / F.log(F.lit(_RATIO)) + 1e-9) + 1).cast("int")
 
 
-def _bits(gram: np.ndarray, level: np.ndarray) -> np.ndarray:
-    """Positions inside a segment for each entry, one row per hash function."""
-    a = mix(gram + level.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
-    b = (a >> np.uint64(32)) | np.uint64(1)
-    return np.stack([(a + np.uint64(k) * b) % np.uint64(_SEGMENT_BITS) for k in range(_PROBES)]).astype(np.int64)
+def _entry(gram: np.ndarray, level: np.ndarray) -> np.ndarray:
+    return mix(gram + level.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
+
+
+def _bit(entry: np.ndarray, probe: int) -> np.ndarray:
+    """An entry's position inside its segment for one of the hash functions."""
+    step = (entry >> np.uint64(32)) | np.uint64(1)
+    return ((entry + np.uint64(probe) * step) & np.uint64(_SEGMENT_BITS - 1)).astype(np.int64)
 
 
 def _segment_of(gram: np.ndarray, segments: int) -> np.ndarray:
@@ -99,7 +102,9 @@ def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bits = np.zeros(_SEGMENT_BITS, dtype=bool)
             grams, levels = gram[a:b].view(np.uint64), level[a:b]
             each = np.arange(levels.sum()) - np.repeat(np.cumsum(levels) - levels, levels) + 1
-            bits[_bits(np.repeat(grams, levels), each).ravel()] = True
+            entries = _entry(np.repeat(grams, levels), each)
+            for probe in range(_PROBES):
+                bits[_bit(entries, probe)] = True
             yield pa.RecordBatch.from_pydict({"segment": segment[a:a + 1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
 
@@ -123,9 +128,11 @@ class Filter:
         level = np.zeros(len(grams), dtype=np.int64)
         left, base = np.arange(len(grams)), _segment_of(grams, self.segments) * _SEGMENT_BITS
         while len(left):
-            at = _bits(grams[left], level[left] + 1) + base[left]
-            there = ((self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1).all(axis=0)
-            left = left[there]
+            entries = _entry(grams[left], level[left] + 1)
+            for probe in range(_PROBES):  # most absent n-grams fail the first probe
+                at = _bit(entries, probe) + base[left]
+                there = ((self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1).astype(bool)
+                left, entries = left[there], entries[there]
             level[left] += 1
         return _COUNTS[np.minimum(level, len(_COUNTS) - 1)]
 
@@ -146,10 +153,9 @@ def _score(common, filter_bits, segments: int, total: int, distinct: int):
             rare = np.flatnonzero(~known[where])
             held = stored_counts.count(word)
             alone = ((held + 0.5) / scale)[where]
-            pair, pair_at = np.unique(_pairs(tokens), return_inverse=True)
-            together = stored_counts.count(pair)
-            together = np.where(together < 2, 0.0, together)[pair_at]  # single pairs are not stored: a false hit
-            before = held[np.searchsorted(word, np.append(_END, tokens[:-1]))]
+            together = stored_counts.count(_pairs(tokens))
+            together = np.where(together < 2, 0.0, together)  # single pairs are not stored: a false hit
+            before = held[np.append(np.searchsorted(word, _END), where[:-1])]
             follows = np.where(before > 0, np.minimum(together / np.maximum(before, 1), 1.0), alone)
             scores = np.stack([np.add.reduceat(np.log10(share * follows + (1 - share) * alone), first) for share in _SHARES])
             best = scores.max(axis=0)
@@ -174,6 +180,7 @@ def ngram_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", text
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                         (~training).alias("held_out"), F.col(text_col).alias("text"))
     counts = stored(texts.where(~F.col("held_out")).select("text").mapInArrow(_count, "gram long, size int, n long")
+                    .repartition("gram")  # tasks have counted already: sum after the exchange alone
                     .groupBy("gram", "size").agg(F.sum("n").alias("n")).where("size = 1 or n > 1"), "ngram-counts")
     levels = counts.groupBy("size", _level(F.col("n")).alias("level")).agg(F.count("*").alias("grams"), F.sum("n").alias("n"),
                                                                          F.min("n").alias("least")).orderBy("level").collect()
