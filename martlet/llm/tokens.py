@@ -19,7 +19,7 @@ from martlet.llm.bytes_core import NOT_SPACE, PrefixHash, ranges
 #: How the vocabulary splits text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct pieces that a worker remembers; beyond that it starts anew.
-_REMEMBERED = 1 << 20
+_REMEMBERED = 1 << 21
 
 
 def tokenizer_folder() -> str:
