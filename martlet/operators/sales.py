@@ -197,13 +197,14 @@ def payment_mix(payments: DataFrame) -> DataFrame:
 def payments_reconciliation(payments: DataFrame, items: DataFrame, orders: DataFrame,
                             tolerance: float = 0.01) -> DataFrame:
     """Orders whose payments do not match their line prices plus freight."""
-    billed = distinct_lines(items).groupBy("order_id").agg(
+    known = orders.where(F.col("order_id").isNotNull()).select("order_id").distinct()
+    # Lines of an order that is not on file bill nothing.
+    billed = distinct_lines(items).join(known, "order_id", "left_semi").groupBy("order_id").agg(
         F.sum(F.coalesce(money("price"), F.lit(0)) + F.coalesce(money("freight_value"), F.lit(0))).alias("billed")
     )
     paid = payments.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.sum(money("payment_value")).alias("paid")
     )
-    known = orders.where(F.col("order_id").isNotNull()).select("order_id").distinct()
     universe = known.join(paid, "order_id", "full")
     joined = universe.join(billed, "order_id", "left")
     diff = F.col("paid") - F.col("billed")

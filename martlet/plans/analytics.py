@@ -191,7 +191,7 @@ FROM t"""
 
 PAYMENTS_RECONCILIATION_SQL = f"""WITH {LINES},
 b AS (SELECT order_id, SUM(COALESCE(CAST(price AS DECIMAL(18,2)), 0) + COALESCE(CAST(freight_value AS DECIMAL(18,2)), 0)) AS billed
-      FROM lines GROUP BY 1),
+      FROM lines WHERE order_id IN (SELECT order_id FROM shop_orders) GROUP BY 1),
 p AS (SELECT order_id, SUM(CAST(payment_value AS DECIMAL(18,2))) AS paid FROM payments GROUP BY 1),
 u AS (SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL UNION SELECT order_id FROM payments),
 r AS (SELECT u.order_id, CAST(b.billed AS DECIMAL(38,2)) AS billed, CAST(p.paid AS DECIMAL(38,2)) AS paid,

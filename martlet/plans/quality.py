@@ -113,7 +113,10 @@ def store_results(results: DataFrame, history_path: str) -> None:
 
 
 def read_results(spark: SparkSession, history_path: str) -> DataFrame:
-    return spark.read.parquet(history_path)
+    """All stored runs; a run id is text, whatever it looks like."""
+    found = spark.read.parquet(history_path).schema
+    typed = ", ".join(f"`{f.name}` {'string' if f.name == 'run_id' else f.dataType.simpleString()}" for f in found)
+    return spark.read.schema(typed).parquet(history_path)
 
 
 def validation_run(spark: SparkSession, data_dir: str, run_id: str = "run-1") -> DataFrame:

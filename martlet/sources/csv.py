@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from martlet.session import scratch_path
 from martlet.sources.schemas import RAW_SCHEMAS
 from martlet.sources.tables import write_table
 
 # Reader options for RFC-4180 style files: quoted fields may hold commas, doubled
 # quotes and line breaks (CR LF included); an empty unquoted cell is NULL, a
-# quoted empty string and blank-only text are kept as text.
+# quoted empty string reads as NULL too, and blank-only text is kept as text.
 CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -33,14 +34,20 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     """Read a headed CSV file (or folder of files) into typed rows, one per record.
 
     With ``schema`` the columns are typed as declared and a value that does not
-    parse fails the read; without it, types are inferred from the data.
+    parse fails the read, as does a header with other names (their order is free); without it, types are inferred from the data.
     ``line_sep`` is the record separator ("\n" or "\r\n").  Naming it keeps
     line breaks inside quoted text byte-identical; left to auto-detection the
     parser would rewrite CR LF inside quotes to LF.
     """
     reader = spark.read.options(**CSV_OPTIONS).option("lineSep", line_sep)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    return reader.csv(path)
+    if schema is None:
+        return reader.option("inferSchema", "true").csv(path)
+    # Columns bind by position: order the schema as the header has it.
+    header = spark.read.text(path).first()
+    names = [n.strip('"') for n in header.value.rstrip("\r").split(",")] if header else schema.names
+    if sorted(names) != sorted(schema.names):
+        raise ValueError(f"the header has {', '.join(names)}; expected {', '.join(schema.names)}")
+    return reader.schema(T.StructType([schema[n] for n in names])).csv(path).select(*schema.names)
 
 
 REPORT_SCHEMA = "table_name string, status string, row_count bigint, error string"
@@ -53,7 +60,8 @@ def ingest(spark: SparkSession, manifest: dict[str, str], source_dir: str, targe
     One row per entry: 'loaded' with the stored row count, 'missing' when the
     file is absent, 'failed' when it cannot be read under the declared schema.
     A missing or failed table does not stop the others; a rerun replaces the
-    same tables, so the job can be repeated safely.
+    same tables, so the job can be repeated safely.  A file is read to its end
+    before the stored table is touched, so a failed load leaves the old rows.
     """
     report = []
     for table, file_name in manifest.items():
@@ -61,17 +69,23 @@ def ingest(spark: SparkSession, manifest: dict[str, str], source_dir: str, targe
         try:
             df = read_csv(spark, path, schemas.get(table), line_sep)
             target = os.path.join(target_dir, f"{table}.parquet")
-            write_table(df, target)
+            read = scratch_path(spark, "ingest")
+            df.write.parquet(read)
+            write_table(spark.read.parquet(read), target)
             count = spark.read.parquet(target).count()
             report.append((table, "loaded", count, None))
         except AnalysisException as e:
             status = "missing" if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e) else "failed"
-            report.append((table, status, None, _first_line(e)))
+            report.append((table, status, None, _reason(e)))
         except Exception as e:
-            report.append((table, "failed", None, _first_line(e)))
+            report.append((table, "failed", None, _reason(e)))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
-def _first_line(e: Exception) -> str:
-    text = str(e).strip() or type(e).__name__
-    return text.splitlines()[0][:500]
+def _reason(e: Exception) -> str:
+    """The first line of the underlying cause, which is the same on every run."""
+    cause = getattr(e, "java_exception", None)
+    while cause is not None and cause.getCause() is not None:
+        cause = cause.getCause()
+    text = str((cause.getMessage() if cause is not None else None) or e).strip() or type(e).__name__
+    return text.splitlines()[0]

@@ -27,15 +27,15 @@ FEED = "order_status_updates"
 
 def read_feed_stream(spark: SparkSession, data_dir: str, table: str = FEED,
                      files_per_trigger: int | None = None) -> DataFrame:
-    """The status feed stored under ``data_dir`` as ``<table>.parquet`` files, read as a stream.
+    """The status feed stored as ``<table>.parquet``, a file or a folder of parts, read as a stream.
 
-    New files landing in the folder are picked up by later micro-batches.
+    New parts landing in the folder are picked up by later micro-batches.
     """
-    reader = (spark.readStream.schema(RAW_SCHEMAS[FEED])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    reader = spark.readStream.schema(RAW_SCHEMAS[FEED])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(data_dir)
+    # A stream reads a single file only through a pattern; this one matches the table's own name alone.
+    return reader.parquet(f"{data_dir}/{table}.parque[t]")
 
 
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:

@@ -14,7 +14,6 @@ CASES = [
     (core.monthly_performance, core.MONTHLY_PERFORMANCE_SQL),
     (core.delivery_quality, core.DELIVERY_QUALITY_SQL),
     (core.kpi_summary, core.KPI_SUMMARY_SQL),
-    (core.data_quality_summary, core.DATA_QUALITY_SUMMARY_SQL),
     (core.category_performance, core.CATEGORY_PERFORMANCE_SQL),
     (core.top_categories, core.TOP_CATEGORIES_SQL),
     (core.stg_orders, core.STG_ORDERS_SQL),

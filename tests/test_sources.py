@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import types as T
+
 from martlet.plans import core, jobs
 from martlet.sources.csv import ingest, read_csv
 from martlet.sources.schemas import RAW_SCHEMAS
@@ -76,3 +78,17 @@ def test_marts_build_and_views(spark, odd_dir):
     assert len(views) == 12
     assert views["v_category_performance"] <= 15
     assert spark.table("v_monthly_performance").count() == views["v_monthly_performance"]
+
+
+def test_reordered_header_and_failed_reload(spark, tmp_path):
+    source, target = tmp_path / "in", tmp_path / "out"
+    source.mkdir()
+    (source / "t.csv").write_text("b,a\n7,x\n")
+    schema = {"t": T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.LongType())])}
+    assert ingest(spark, {"t": "t.csv"}, str(source), str(target), schema).first().status == "loaded"
+    (source / "t.csv").write_text("b,a\nnot a number,x\n")
+    reports = [ingest(spark, {"t": "t.csv"}, str(source), str(target), schema).first() for _ in range(2)]
+    assert reports[0] == reports[1] and reports[0].status == "failed"
+    (source / "t.csv").write_text("c,a\n7,x\n")
+    assert ingest(spark, {"t": "t.csv"}, str(source), str(target), schema).first().status == "failed"
+    assert [tuple(r) for r in spark.read.parquet(str(target / "t.parquet")).collect()] == [("x", 7)]

@@ -117,3 +117,14 @@ def test_snapshot_merge_is_idempotent(spark, sf0001):
     assert len({r[0] for r in first}) == len(first)
     new = [r for r in first if r[4] == "feed_new"]
     assert all(r[1] is None for r in new)
+
+
+def test_feed_may_be_a_folder_of_parts(spark, sf0001, tmp_path):
+    from martlet.streaming.feed import land_feed, read_feed_stream, read_landed
+
+    events = spark.read.parquet(f"{sf0001}/order_status_updates.parquet")
+    events.repartition(3).write.parquet(str(tmp_path / "in" / "order_status_updates.parquet"))
+    events.limit(1).write.parquet(str(tmp_path / "in" / "order_status_updates_old.parquet"))
+    land_feed(read_feed_stream(spark, str(tmp_path / "in")), str(tmp_path / "out"), str(tmp_path / "state")).awaitTermination()
+    landed = read_landed(spark, str(tmp_path / "out"))
+    assert landed.count() == events.select("update_id").distinct().count() > 0
