@@ -65,13 +65,12 @@ def kd_shards(docs: DataFrame, dims: list[str], shards: int | None = None, targe
                        F.crc32(text.cast("binary")).alias("text_crc32"), *(F.col(d).alias(f"d{i}") for i, d in enumerate(dims)))
     rows = stored(rows, "sizes")
     names = [f"d{i}" for i in range(len(dims))]
-    rows = stored(_positions(rows, names).drop(*names), "positions")
+    rows = stored(_positions(rows, names).drop(*names).withColumn("node", F.lit(0)), "positions")
     count = shards or max(1, math.ceil((rows.agg(F.sum("size")).first()[0] or 0) / target_bytes))
     # Leaves hold the shards [node, node + leaves).
-    node, leaves = F.lit(0), {0: count}
+    leaves = {0: count}
     while max(leaves.values()) > 1:
-        at = rows.withColumn("node", node)
-        spans = at.groupBy("node").agg(*(f(f"p{i}").alias(f"{n}{i}") for i in range(len(dims)) for n, f in (("low", F.min), ("high", F.max)))).collect()
+        spans = rows.groupBy("node").agg(*(f(f"p{i}").alias(f"{n}{i}") for i in range(len(dims)) for n, f in (("low", F.min), ("high", F.max)))).collect()
         open_nodes = []
         for s in spans:
             if leaves[s.node] > 1:
@@ -81,7 +80,7 @@ def kd_shards(docs: DataFrame, dims: list[str], shards: int | None = None, targe
             break
         nodes = rows.sparkSession.createDataFrame(open_nodes, "node int, dim int, low double, width double, share double")
         position = reduce(lambda other, i: F.when(F.col("dim") == i, F.col(f"p{i}")).otherwise(other), range(len(dims)), F.lit(0.0))
-        bins = (at.join(F.broadcast(nodes), "node")
+        bins = (rows.join(F.broadcast(nodes), "node")
                 .groupBy("node", "dim", "low", "width", "share", F.floor((position - F.col("low")) / F.col("width") * _BINS).alias("bin"))
                 .agg(F.sum("size").alias("bytes")))
         in_node = Window.partitionBy("node")
@@ -93,11 +92,10 @@ def kd_shards(docs: DataFrame, dims: list[str], shards: int | None = None, targe
             leaves[c.node + left] = leaves[c.node] - left
             leaves[c.node] = left
             branches[c.node] = (F.floor((F.col(f"p{c.dim}") - c.low) / c.width * _BINS) > c.bin, left)
-        rows = stored(at.withColumn("node", reduce(
+        rows = stored(rows.withColumn("node", reduce(
             lambda other, n: F.when((F.col("node") == n) & branches[n][0], F.lit(n + branches[n][1])).otherwise(other),
             branches, F.col("node"))), "nodes")
-        node = F.col("node")
-    placed = rows.withColumn("shard", node.cast("int")).withColumn("part", F.pmod(F.xxhash64("id", "text_crc32"), F.lit(_PARTS)).cast("int"))
+    placed = rows.withColumnRenamed("node", "shard").withColumn("part", F.pmod(F.xxhash64("id", "text_crc32"), F.lit(_PARTS)).cast("int"))
     before = F.sum("rows").over(Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     parts = placed.groupBy("shard", "part").agg(F.count("*").alias("rows")).select("shard", "part", F.coalesce(before, F.lit(0)).alias("before"))
     number = F.row_number().over(Window.partitionBy("shard", "part").orderBy("id", "text_crc32")) - 1
