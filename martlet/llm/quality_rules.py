@@ -33,6 +33,8 @@ from martlet.llm.tokens import PieceTokens, byte_bpe, tokenizer_folder
 MIN_WORDS, MAX_REPEATED_PERCENT, REPEAT_WORDS = 20, 30, 8
 #: Spreads that a measure may lie from its class's median, and documents that make a class.
 BAND_WIDTH, MIN_CLASS = 4.5, 50
+#: Parts that a class is joined to its band in, as one class may hold much of the corpus.
+SHARES = 64
 #: Measures, and whether a value under or over the band rejects.
 MEASURES = {"chars_per_token": (True, True), "chars_per_piece": (True, False),
             "byte_share": (False, True), "token_entropy": (True, False)}
@@ -129,7 +131,8 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
                       .withColumn("class", F.floor(F.log2(F.greatest("n_words", F.lit(1)))).cast("int")), "quality")
     quartiles = (measured.where(~F.col("base_failed")).groupBy("lang", "class")
                  .agg(F.count("*").alias("docs"), *(F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(f"q_{c}") for c in MEASURES))
-                 .where(F.col("docs") >= MIN_CLASS).drop("docs"))
+                 .where(F.col("docs") >= MIN_CLASS).drop("docs")
+                 .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))))
     outside = F.lit(False)
     for name, (under, over) in MEASURES.items():
         low, middle, high = (F.col(f"q_{name}")[i] for i in range(3))
@@ -139,7 +142,8 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
             outside = outside | (F.col(name) < middle - spread)
         if over:
             outside = outside | (F.col(name) > middle + spread)
-    return (measured.join(quartiles, ["lang", "class"], "left")
+    share = F.pmod(F.xxhash64("id", *MEASURES), F.lit(SHARES)).cast("int")
+    return (measured.withColumn("share", share).join(quartiles, ["lang", "class", "share"], "left")
             .select(F.col("id").alias(id_col), *_COUNTS, *MEASURES, "base_failed",
                     (~F.col("base_failed") & ~F.coalesce(outside, F.lit(False))).alias("kept")))
 
