@@ -20,11 +20,6 @@ def money(col: Column | str) -> Column:
     return F.when(~F.isnan(c), c.cast(MONEY))
 
 
-def cents(col: Column | str) -> Column:
-    """A two-decimal amount as an exact number of cents (bigint)."""
-    return (money(col) * 100).cast("bigint")
-
-
 def round_ratio(num: Column, den: Column, scale: int) -> Column:
     """``num / den`` rounded half away from zero to ``scale`` decimals, exactly.
 

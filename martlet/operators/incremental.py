@@ -11,8 +11,6 @@ merged batch; a restart resumes after it, and replaying a batch is a no-op.
 from __future__ import annotations
 
 import os
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +55,3 @@ class MonthlyRevenueLedger:
 
     def read(self) -> DataFrame:
         return self.months.read().orderBy(F.col("month").asc_nulls_first())
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -236,7 +236,7 @@ def validate(df: DataFrame, suite: Suite, with_values: bool = False) -> DataFram
 
 
 def validate_tables(tables: dict[str, DataFrame], suites=DEFAULT_SUITES, with_values: bool = False) -> DataFrame:
-    """Evaluate each suite on its table; one failing table does not stop the others."""
+    """Evaluate each suite on its table, in one plan; a failed rule does not stop the others."""
     out = None
     for s in suites:
         part = validate(tables[s.table], s, with_values)

@@ -54,14 +54,21 @@ def seller_monthly_rank(items: DataFrame, orders: DataFrame, k: int = 10) -> Dat
 
 def top_products_per_category(items: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` highest-revenue products of every category, ties kept."""
-    named = products.where(F.col("product_category_name").isNotNull()).select(
+    # A product listed several times in a category counts its lines as often.
+    named = products.where(F.col("product_category_name").isNotNull()).groupBy(
         "product_id", "product_category_name"
+    ).agg(F.count(F.lit(1)).alias("_times"))
+    # Summed per order, then per product, before the join: a popular product joins as one row.
+    per_order = items.distinct().groupBy("product_id", "order_id").agg(
+        F.sum(money("price")).alias("_rev"), F.count(F.lit(1)).alias("_lines")
     )
-    lines = items.distinct().join(named, "product_id", "inner")
-    per_product = lines.groupBy("product_category_name", "product_id").agg(
-        round_money(F.sum(money("price"))).alias("revenue"),
-        F.count(F.lit(1)).cast("bigint").alias("lines"),
-        F.count_distinct("order_id").cast("bigint").alias("orders"),
+    sold = per_order.groupBy("product_id").agg(
+        F.sum("_rev").alias("_rev"), F.sum("_lines").alias("_lines"), F.count("order_id").alias("orders")
+    )
+    per_product = sold.join(named, "product_id", "inner").select(
+        "product_category_name", "product_id",
+        round_money(F.col("_rev") * F.col("_times")).alias("revenue"),
+        (F.col("_lines") * F.col("_times")).alias("lines"), "orders",
     )
     ranked = top_k_with_ties(per_product, ["product_category_name"], [F.col("revenue").desc_nulls_last()],
                              k, bucket_key=["product_id"])
@@ -124,12 +131,12 @@ def seller_customer_flows(items: DataFrame, sellers: DataFrame, orders: DataFram
 def state_revenue_rollup(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Line revenue by customer state and purchase year, with state subtotals and a total."""
     facts = order_states(orders, customers).select("order_id", "customer_state", "purchase")
-    lines = distinct_lines(items).join(facts, "order_id", "inner").withColumn(
-        "year", F.year("purchase")
-    )
-    rolled = lines.rollup("customer_state", "year").agg(
-        round_money(F.sum(money("price"))).alias("revenue"),
-        F.count_distinct("order_id").cast("bigint").alias("orders"),
+    # An order has one state and one year, so its lines are summed before the rollup.
+    per_order = distinct_lines(items).groupBy("order_id").agg(F.sum(money("price")).alias("_rev"))
+    dated = per_order.join(facts, "order_id", "inner").withColumn("year", F.year("purchase"))
+    rolled = dated.rollup("customer_state", "year").agg(
+        round_money(F.sum("_rev")).alias("revenue"),
+        F.count("order_id").alias("orders"),
         F.grouping_id().alias("_g"),
     )
     level = (F.when(F.col("_g") == 0, "state_year").when(F.col("_g") == 1, "state").otherwise("total"))

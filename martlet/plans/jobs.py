@@ -8,6 +8,7 @@ back, which both reuses them and cuts their lineage.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from martlet.sources.csv import ingest
 from martlet.sources.schemas import LOADED_TABLES
 from martlet.sources.tables import read_table, table_path, write_table
 
+log = logging.getLogger(__name__)
+
 
 def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     write_table(df, path)
@@ -136,6 +139,7 @@ def daily_refresh(spark: SparkSession, manifest: dict[str, str], source_dir: str
         try:
             rows.append((stage, "ok", fn()))
         except Exception:
+            log.exception("stage %s failed", stage)
             failed = True
             rows.append((stage, "failed", None))
     return spark.createDataFrame(rows, "stage string, status string, rows bigint")

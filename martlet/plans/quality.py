@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martlet.operators import facts, model_checks, profiling, rules, staging
 from martlet.session import scratch_path
 from martlet.sources.schemas import RAW_TABLES
 from martlet.sources.tables import read_table, write_table
 
+log = logging.getLogger(__name__)
+
 SUITE_TABLES = ("shop_orders", "order_items", "customers")
 
 
@@ -88,15 +92,30 @@ def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.summarize(rules.validate_tables(_tables(spark, data_dir)))
 
 
+def _checked(tables: dict[str, DataFrame], suite: rules.Suite) -> list[tuple]:
+    """One row per rule of a suite; all failed, without counts, if the table cannot be checked."""
+    try:
+        return [tuple(r) for r in rules.validate(tables[suite.table], suite).select(*rules.RESULT_COLUMNS).collect()]
+    except Exception:
+        log.exception("table %s cannot be checked", suite.table)
+        known = [{"table_name": suite.table, "suite": suite.name, "rule": r.type, "column_name": r.column,
+                  "severity": r.severity, "success": False} for r in suite.rules]
+        return [tuple(k.get(c) for c in rules.RESULT_COLUMNS) for k in known]
+
+
 def run_validation(tables: dict[str, DataFrame], run_id: str, history_path: str,
                    summary_path: str, suites=rules.DEFAULT_SUITES) -> DataFrame:
     """Evaluate the suites, store the rows under ``run_id`` and write the verdict summary.
 
     The history is partitioned by ``run_id`` and written with dynamic partition
-    overwrite, so storing a run id again replaces that run only.
+    overwrite, so storing a run id again replaces that run only.  Each table is
+    checked on its own: one that cannot be read or lacks a column fails all its
+    rules, and the results of the others are stored as usual.
     """
-    results = rules.validate_tables(tables, suites).select(
-        F.lit(run_id).alias("run_id"), *rules.RESULT_COLUMNS
+    spark = next(iter(tables.values())).sparkSession
+    rows = [row for suite in suites for row in _checked(tables, suite)]
+    results = spark.createDataFrame(rows, T.StructType(rules.RESULT_SCHEMA.fields[:len(rules.RESULT_COLUMNS)])).select(
+        F.lit(run_id).alias("run_id"), "*"
     )
     store_results(results, history_path)
     stored = read_results(results.sparkSession, history_path).where(F.col("run_id") == run_id)

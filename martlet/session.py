@@ -1,8 +1,8 @@
-"""Session settings and shared scratch storage.
+"""Shared scratch storage.
 
-Operators never create or stop a session; these helpers are for command-line
-runs and tests.  Scratch tables go under the cluster's ``spark.checkpoint.dir``
-(a shared folder), never a machine-local temporary folder.
+Operators never create or stop a session.  Scratch tables go under the
+cluster's ``spark.checkpoint.dir`` (a shared folder), never a machine-local
+temporary folder.
 """
 
 from __future__ import annotations
@@ -12,23 +12,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings that suit these jobs at any size: adaptive execution re-plans joins
-# and coalesces shuffle output at run time, and splits skewed join partitions.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.ui.enabled": "false",
-}
-
-
-def build_session(master: str = "local[*]", app: str = "martlet", **conf: str) -> SparkSession:
-    builder = SparkSession.builder.master(master).appName(app)
-    for k, v in {**RECOMMENDED_CONF, **conf}.items():
-        builder = builder.config(k, v)
-    return builder.getOrCreate()
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.

@@ -34,10 +34,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     """Read a headed CSV file (or folder of files) into typed rows, one per record.
 
     With ``schema`` the columns are typed as declared and a value that does not
-    parse fails the read, as does a header with other names (their order is free); without it, types are inferred from the data.
+    parse fails the read, as does a header with other names (their order is
+    free); without it, types are inferred from the data.
     ``line_sep`` is the record separator ("\n" or "\r\n").  Naming it keeps
     line breaks inside quoted text byte-identical; left to auto-detection the
     parser would rewrite CR LF inside quotes to LF.
+
+    Only text can hold line breaks, so a file whose declared columns are all
+    numbers and times is split between tasks.
     """
     reader = spark.read.options(**CSV_OPTIONS).option("lineSep", line_sep)
     if schema is None:
@@ -47,7 +51,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     names = [n.strip('"') for n in header.value.rstrip("\r").split(",")] if header else schema.names
     if sorted(names) != sorted(schema.names):
         raise ValueError(f"the header has {', '.join(names)}; expected {', '.join(schema.names)}")
-    return reader.schema(T.StructType([schema[n] for n in names])).csv(path).select(*schema.names)
+    has_text = any(isinstance(f.dataType, T.StringType) for f in schema)
+    return reader.option("multiLine", has_text).schema(T.StructType([schema[n] for n in names])).csv(path).select(*schema.names)
 
 
 REPORT_SCHEMA = "table_name string, status string, row_count bigint, error string"

@@ -32,7 +32,9 @@ class KeyedTable:
         """(batch_id, slot) of the newest committed batch, or None."""
         try:
             commits = self.spark.read.json(self._commits_path())
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         row = commits.orderBy(F.col("batch_id").desc()).select("batch_id", "slot").first()
         return (int(row.batch_id), int(row.slot)) if row else None

@@ -92,3 +92,17 @@ def test_quarantine_partitions_input(spark, odd_dir):
 def test_validation_run_rows(spark, sf0001):
     rows = quality.validation_run(spark, sf0001, run_id="r1").collect()
     assert len(rows) == 15 and {r.run_id for r in rows} == {"r1"}
+
+
+def test_unreadable_table_fails_alone(spark, sf0001, tmp_path):
+    tables = {n: spark.read.parquet(f"{sf0001}/{n}.parquet") for n in quality.SUITE_TABLES}
+    whole = quality.run_validation(tables, "007", str(tmp_path / "whole"), str(tmp_path / "a")).collect()
+    tables["customers"] = tables["customers"].drop("customer_state")
+    rows = quality.run_validation(tables, "007", str(tmp_path / "history"), str(tmp_path / "b")).collect()
+    others = [{r for r in x if r.table_name != "customers"} for x in (whole, rows)]
+    assert others[0] == others[1] and len(others[0]) == 11
+    failed = [r for r in rows if r.table_name == "customers"]
+    assert len(failed) == 4 and not any(r.success for r in failed) and {r.element_count for r in failed} == {None}
+    assert {r.run_id for r in rows} == {"007"}
+    verdict = {r.table_name: r.success for r in spark.read.parquet(str(tmp_path / "b")).collect()}
+    assert verdict["customers"] is False and len(verdict) == 3

@@ -92,3 +92,21 @@ def test_reordered_header_and_failed_reload(spark, tmp_path):
     (source / "t.csv").write_text("c,a\n7,x\n")
     assert ingest(spark, {"t": "t.csv"}, str(source), str(target), schema).first().status == "failed"
     assert [tuple(r) for r in spark.read.parquet(str(target / "t.parquet")).collect()] == [("x", 7)]
+
+
+def test_file_without_text_is_read_by_several_tasks(spark, tmp_path):
+    # made-up order lines for the test
+    rows = [f"{i},1,{i % 7},{i % 5},2023-01-02 00:00:00,{i % 90}.5,1.25" for i in range(20000)]
+    header = ",".join(RAW_SCHEMAS["order_items"].names)
+    for sep in ("\n", "\r\n"):
+        path = _write(str(tmp_path), f"lines{len(sep)}.csv", sep.join([header, *rows]) + sep)
+        before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+        try:
+            lines = read_csv(spark, path, RAW_SCHEMAS["order_items"], line_sep=sep)
+            assert lines.rdd.getNumPartitions() > 1
+            assert lines.count() == 20000
+            assert lines.agg({"order_id": "sum"}).first()[0] == sum(range(20000))
+            assert lines.where("freight_value = 1.25").count() == 20000
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
