@@ -26,13 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.llm.bytes_core import slices
-from martlet.llm.tokens import PieceTokens, byte_bpe, tokenizer_folder
+from martlet.llm.tokens import PieceTokens, byte_bpe, remembered, tokenizer_folder
 
 LENGTH = 1024
 END_ID = 0
 #: (row of the document, first token, number of tokens, all tokens of the document, id of the document)
 Piece = tuple[bytes, int, int, object]
-_tables: dict[str, PieceTokens] = {}
 
 
 class SquarePacker:
@@ -120,7 +119,7 @@ def cut(piece: Piece, room: int) -> tuple[Piece, Piece | None]:
 
 def _pack(folder: str, length: int, end_id: int, id_type: pa.DataType):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _tables.get(folder) or _tables.setdefault(folder, PieceTokens(byte_bpe(folder).encode_ordinary))
+        table = remembered("packing", folder, lambda f: PieceTokens(byte_bpe(f).encode_ordinary))
         packer = SquarePacker(length, TaskContext.get().partitionId() << 36)
         out: list[tuple] = []
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from martlet.llm.bytes_core import NOT_SPACE, PrefixHash, mix, slices, word_bounds
 from martlet.llm.scratch import stored
-from martlet.llm.tokens import PieceTokens, byte_bpe, tokenizer_folder
+from martlet.llm.tokens import PieceTokens, byte_bpe, remembered, tokenizer_folder
 
 MIN_WORDS, MAX_REPEATED_PERCENT, REPEAT_WORDS = 20, 30, 8
 #: Spreads that a measure may lie from its class's median, and documents that make a class.
@@ -40,23 +40,20 @@ MEASURES = {"chars_per_token": (True, True), "chars_per_piece": (True, False),
             "byte_share": (False, True), "token_entropy": (True, False)}
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-_tables: dict[str, PieceTokens] = {}
 
 
 def _table(folder: str) -> PieceTokens:
     """Tokens of one vocabulary, and per text piece the tokens and byte fallbacks of the other."""
-    if folder not in _tables:
-        model = sentencepiece.SentencePieceProcessor(model_file=f"{folder}/piece_bpe_32k.model")
-        is_byte = np.array([model.is_byte(i) for i in range(model.get_piece_size())])
+    model = sentencepiece.SentencePieceProcessor(model_file=f"{folder}/piece_bpe_32k.model")
+    is_byte = np.array([model.is_byte(i) for i in range(model.get_piece_size())])
 
-        def measure(texts: list[str]) -> np.ndarray:
-            ids = model.encode(texts, num_threads=1)
-            length = np.fromiter(map(len, ids), np.int64, len(ids))
-            fallback = np.append(0, np.cumsum(is_byte[np.fromiter((i for x in ids for i in x), np.int64, int(length.sum()))]))
-            ends = np.cumsum(length)
-            return np.stack([length, fallback[ends] - fallback[ends - length]], axis=1)
-        _tables[folder] = PieceTokens(byte_bpe(folder).encode_ordinary, measure)
-    return _tables[folder]
+    def measure(texts: list[str]) -> np.ndarray:
+        ids = model.encode(texts, num_threads=1)
+        length = np.fromiter(map(len, ids), np.int64, len(ids))
+        fallback = np.append(0, np.cumsum(is_byte[np.fromiter((i for x in ids for i in x), np.int64, int(length.sum()))]))
+        ends = np.cumsum(length)
+        return np.stack([length, fallback[ends] - fallback[ends - length]], axis=1)
+    return PieceTokens(byte_bpe(folder).encode_ordinary, measure)
 
 
 def counts(data: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
@@ -107,7 +104,7 @@ def _entropy(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _measure(folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _table(folder)
+        table = remembered("quality", folder, _table)
         for batch, data, ends in slices(batches, "text"):
             found = counts(data, ends)
             ids, bounds, other = table.of(data, ends)

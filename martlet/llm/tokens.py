@@ -49,14 +49,17 @@ def piece_starts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 class PieceTokens:
-    """Token ids of pieces, and with ``measure`` a few numbers about each piece."""
+    """Token ids of pieces, and with ``measure`` a few numbers about each piece.
+
+    Pieces are found by their hash in a sorted array, a tenth of a dict's size.
+    """
 
     def __init__(self, encode: Callable[[str], list[int]], measure: Callable[[list[str]], np.ndarray] | None = None):
         self.encode, self.measure = encode, measure
         self._forget()
 
     def _forget(self) -> None:
-        self.index: dict[int, int] = {}
+        self.keys, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
         self.at = np.zeros((1 << 12, 2), np.int64)
         self.measures: np.ndarray | None = None
@@ -74,12 +77,16 @@ class PieceTokens:
         starts = piece_starts(data, ends)
         stops = np.append(starts[1:], len(data))[:len(starts)]
         distinct, first, where = np.unique(PrefixHash(data).of(starts, stops), return_index=True, return_inverse=True)
-        if len(self.index) + len(distinct) > _REMEMBERED:
+        if len(self.keys) + len(distinct) > _REMEMBERED:
             self._forget()
-        keys = distinct.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.index]
-        if new:
-            raw, n = data.tobytes(), len(self.index)
+        n, place = len(self.keys), np.searchsorted(self.keys, distinct)
+        known = place < n
+        known[known] = self.keys[place[known]] == distinct[known]
+        new, before = np.flatnonzero(~known), place[~known]
+        place[known] = self.places[place[known]]
+        place[new] = np.arange(n, n + len(new))
+        if len(new):
+            raw = data.tobytes()
             texts = [raw[starts[i]:stops[i]].decode() for i in first[new].tolist()]
             encoded = [self.encode(t) for t in texts]
             length = np.fromiter(map(len, encoded), np.int64, len(encoded))
@@ -94,10 +101,22 @@ class PieceTokens:
                 found = self.measure(texts)
                 self.measures = self._room(found if self.measures is None else self.measures, n + len(new))
                 self.measures[n:n + len(new)] = found
-            self.index.update((keys[i], n + k) for k, i in enumerate(new))
-        piece = np.fromiter(map(self.index.__getitem__, keys), np.int64, len(keys))[where]
+            self.keys = np.insert(self.keys, before, distinct[new])
+            self.places = np.insert(self.places, before, place[new])
+        piece = place[where]
         length = self.at[piece, 1]
         bounds = np.searchsorted(starts, ends)
         sums = lambda x: np.diff(np.append(0, np.cumsum(x))[bounds])
         measured = np.stack([sums(column[piece]) for column in self.measures.T], axis=1) if self.measures is not None else None
         return self.ids[ranges(self.at[piece, 0], length)], np.append(0, np.cumsum(length))[bounds], measured
+
+
+_kept: dict[tuple[str, str], PieceTokens] = {}
+
+
+def remembered(job: str, folder: str, make: Callable[[str], PieceTokens]) -> PieceTokens:
+    """The pieces that this worker met in earlier tasks of a job; those of other jobs are let go."""
+    if (job, folder) not in _kept:
+        _kept.clear()
+        _kept[job, folder] = make(folder)
+    return _kept[job, folder]
