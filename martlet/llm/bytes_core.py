@@ -11,7 +11,7 @@ hash follows from two prefix sums, whatever its length.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
+_kept: dict[str, object] = {}
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -48,6 +49,18 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def remembered(job: str, make: Callable[[], object] = dict) -> object:
+    """What this worker keeps between the tasks of a job; what other jobs kept is let go.
+
+    A worker serves one job after another.  Text jobs that keep nothing call
+    this too, so that their tasks have the memory to themselves.
+    """
+    if job not in _kept:
+        _kept.clear()
+        _kept[job] = make()
+    return _kept[job]
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str,
            max_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Rows in runs of at most ``max_bytes`` of text, with the run's bytes and text bounds.

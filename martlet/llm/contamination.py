@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.bytes_core import ALPHANUMERIC, LOWER, PrefixHash, mix, ranges, slices, word_bounds
+from martlet.llm.bytes_core import ALPHANUMERIC, LOWER, PrefixHash, mix, ranges, remembered, slices, word_bounds
 from martlet.llm.scratch import stored
 
 WINDOW = 13
@@ -139,6 +139,7 @@ def _find(block, window: int):
         return row[at], word[at], word[at] + lengths[found], found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remembered("contamination")
         vocabulary, phrases, lengths, items = block.value
         shortest = int(lengths.min()) if len(lengths) else 1
         names, of_item, item_at = items

@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.bytes_core import groups
+from martlet.llm.bytes_core import groups, remembered
 from martlet.llm.scratch import stored
 
 SHINGLE = 3
@@ -60,6 +60,7 @@ def fingerprint(text: bytes, shingle: int = SHINGLE) -> int:
 
 def _fingerprints(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remembered("near duplicates")
         for batch in batches:
             texts = pc.fill_null(batch.column("text").cast(pa.large_binary()), b"")
             values = np.fromiter((fingerprint(t.as_py(), shingle) for t in texts), np.uint64, len(texts))

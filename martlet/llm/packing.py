@@ -25,8 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.bytes_core import slices
-from martlet.llm.tokens import PieceTokens, byte_bpe, remembered, tokenizer_folder
+from martlet.llm.bytes_core import remembered, slices
+from martlet.llm.tokens import PieceTokens, byte_bpe, tokenizer_folder
 
 LENGTH = 1024
 END_ID = 0
@@ -119,7 +119,7 @@ def cut(piece: Piece, room: int) -> tuple[Piece, Piece | None]:
 
 def _pack(folder: str, length: int, end_id: int, id_type: pa.DataType):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = remembered("packing", folder, lambda f: PieceTokens(byte_bpe(f).encode_ordinary))
+        table = remembered(f"packing {folder}", lambda: PieceTokens(byte_bpe(folder).encode_ordinary))
         packer = SquarePacker(length, TaskContext.get().partitionId() << 36)
         out: list[tuple] = []
 

@@ -26,9 +26,9 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.bytes_core import NOT_SPACE, PrefixHash, mix, slices, word_bounds
+from martlet.llm.bytes_core import NOT_SPACE, PrefixHash, mix, remembered, slices, word_bounds
 from martlet.llm.scratch import stored
-from martlet.llm.tokens import PieceTokens, byte_bpe, remembered, tokenizer_folder
+from martlet.llm.tokens import PieceTokens, byte_bpe, tokenizer_folder
 
 MIN_WORDS, MAX_REPEATED_PERCENT, REPEAT_WORDS = 20, 30, 8
 #: Spreads that a measure may lie from its class's median, and documents that make a class.
@@ -52,7 +52,7 @@ def _table(folder: str) -> PieceTokens:
         length = np.fromiter(map(len, ids), np.int64, len(ids))
         fallback = np.append(0, np.cumsum(is_byte[np.fromiter((i for x in ids for i in x), np.int64, int(length.sum()))]))
         ends = np.cumsum(length)
-        return np.stack([length, fallback[ends] - fallback[ends - length]], axis=1)
+        return np.stack([length, fallback[ends] - fallback[ends - length]], axis=1).astype(np.int32)
     return PieceTokens(byte_bpe(folder).encode_ordinary, measure)
 
 
@@ -104,7 +104,7 @@ def _entropy(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _measure(folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = remembered("quality", folder, _table)
+        table = remembered(f"quality {folder}", lambda: _table(folder))
         for batch, data, ends in slices(batches, "text"):
             found = counts(data, ends)
             ids, bounds, other = table.of(data, ends)

@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from martlet.llm.bytes_core import PrefixHash, groups, mix, pieces, ranges, slices
+from martlet.llm.bytes_core import PrefixHash, groups, mix, pieces, ranges, remembered, slices
 from martlet.llm.scratch import stored
 
 LENGTH = 100
@@ -125,6 +125,7 @@ def _scan(length: int):
         yield _batch(anchor, rank, doc, start, count, kind)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remembered("repeated text")
         held: list[tuple[np.ndarray, ...]] = []
         n = 0
         for batch, data, ends in slices(batches, "text"):

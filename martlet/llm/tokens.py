@@ -61,7 +61,7 @@ class PieceTokens:
     def _forget(self) -> None:
         self.keys, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
-        self.at = np.zeros((1 << 12, 2), np.int64)
+        self.at = np.zeros(1 << 12, np.int64)
         self.measures: np.ndarray | None = None
 
     @staticmethod
@@ -93,9 +93,8 @@ class PieceTokens:
             total = int(length.sum())
             self.ids = self._room(self.ids, self.used + total)
             self.ids[self.used:self.used + total] = np.fromiter((i for ids in encoded for i in ids), np.uint32, total)
-            self.at = self._room(self.at, n + len(new))
-            self.at[n:n + len(new), 0] = self.used + np.cumsum(length) - length
-            self.at[n:n + len(new), 1] = length
+            self.at = self._room(self.at, n + len(new) + 1)
+            self.at[n + 1:n + len(new) + 1] = self.used + np.cumsum(length)
             self.used += total
             if self.measure:
                 found = self.measure(texts)
@@ -104,19 +103,9 @@ class PieceTokens:
             self.keys = np.insert(self.keys, before, distinct[new])
             self.places = np.insert(self.places, before, place[new])
         piece = place[where]
-        length = self.at[piece, 1]
+        first = self.at[piece]
+        length = self.at[piece + 1] - first
         bounds = np.searchsorted(starts, ends)
         sums = lambda x: np.diff(np.append(0, np.cumsum(x))[bounds])
         measured = np.stack([sums(column[piece]) for column in self.measures.T], axis=1) if self.measures is not None else None
-        return self.ids[ranges(self.at[piece, 0], length)], np.append(0, np.cumsum(length))[bounds], measured
-
-
-_kept: dict[tuple[str, str], PieceTokens] = {}
-
-
-def remembered(job: str, folder: str, make: Callable[[str], PieceTokens]) -> PieceTokens:
-    """The pieces that this worker met in earlier tasks of a job; those of other jobs are let go."""
-    if (job, folder) not in _kept:
-        _kept.clear()
-        _kept[job, folder] = make(folder)
-    return _kept[job, folder]
+        return self.ids[ranges(first, length)], np.append(0, np.cumsum(length))[bounds], measured
