@@ -1,22 +1,19 @@
-"""Score texts with a bigram language model held in a log-frequency Bloom filter.
+"""Score texts with a bigram language model held in log-frequency Bloom filters.
 
 Counts of words and word pairs are gathered over all training documents.  A
 count is stored by its logarithm: an n-gram of level q is entered q times, as
 (n-gram, 1) to (n-gram, q).  Reading it back probes level after level until one
 is missing, so the filter needs no keys and errs only upwards, rarely.
 
-The filter is built in segments, each by the task that holds the n-grams of its
-hash range, and broadcast.  ``max_filter_bytes`` bounds what is broadcast: word
-pairs seen once say little and are left out, and if the rest would not fit, the
-least count that is stored rises until it does.
+Every n-gram has a place in the model, however large the corpus is.  N-grams
+are dealt by hash to shares whose number follows the length of all texts.  One
+task sums the counts of a share, builds its filter and reads it for all who ask;
+no filter is gathered or sent around.  Texts ask in chunks, once per distinct
+n-gram, and are scored when the answers meet them.
 
-Pairs and words are mixed in several fixed shares.  A text's probability is the
-mean of what each share gives, so texts made of known phrases lean on pairs and
-others on words, with nothing to tune.
-
-The word model beside it is exact.  The commonest words (at most
-``max_common``) are broadcast with their counts; all others are looked up in a
-join, so no table that grows with the corpus reaches every task.
+Pairs and words are mixed in several fixed weights.  A text's probability is the
+mean of what each weight gives, so texts made of known phrases lean on pairs and
+others on words, with nothing to tune.  The word model beside it is exact.
 
 A null text is empty and has only the end token.  A null id counts as the empty
 text when documents are dealt to training and held-out rows.
@@ -34,14 +31,12 @@ from pyspark.sql import functions as F
 from martlet.llm.bytes_core import LOWER, NOT_SPACE, PrefixHash, groups, mix, slices, word_bounds
 from martlet.llm.scratch import stored
 
-MAX_FILTER_BYTES = 64 << 20
-MAX_COMMON = 1 << 20
+#: Bytes of text for each share of the n-grams, and tokens that ask together.
+SHARE_BYTES, CHUNK_TOKENS = 1 << 20, 1 << 20
 #: Ratio between the counts of two levels, hash functions, and bits per entry (2 % of probes err).
 _RATIO, _PROBES, _BITS = 1.5, 4, 9
-_SEGMENT_BITS = 1 << 19
-#: Shares of the pair model; a text's probability is the mean over all of them.
-_SHARES = (0.0, 0.1, 0.5, 0.9)
-_HELD = 1 << 22
+#: Weights of the pair model; a text's probability is the mean over all of them.
+_WEIGHTS = (0.0, 0.1, 0.5, 0.9)
 _END = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -60,54 +55,6 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words (size 1) and pairs (size 2) per task."""
-    def flush(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        tokens = np.concatenate(held)
-        for size, grams in ((1, tokens), (2, _pairs(tokens))):
-            gram, n = np.unique(grams, return_counts=True)
-            yield pa.RecordBatch.from_pydict({"gram": gram.view(np.int64), "size": np.full(len(n), size, np.int32), "n": n})
-    held: list[np.ndarray] = []
-    for _, data, ends in slices(batches, "text"):
-        held.append(_tokens(data, ends)[0])
-        if sum(map(len, held)) >= _HELD:
-            yield from flush(held)
-            held = []
-    if held:
-        yield from flush(held)
-
-
-def _level(n: Column) -> Column:
-    return (F.floor(F.log(n) / F.log(F.lit(_RATIO)) + 1e-9) + 1).cast("int")
-
-
-def _entry(gram: np.ndarray, level: np.ndarray) -> np.ndarray:
-    return mix(gram + level.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
-
-
-def _bit(entry: np.ndarray, probe: int) -> np.ndarray:
-    """An entry's position inside its segment for one of the hash functions."""
-    step = (entry >> np.uint64(32)) | np.uint64(1)
-    return ((entry + np.uint64(probe) * step) & np.uint64(_SEGMENT_BITS - 1)).astype(np.int64)
-
-
-def _segment_of(gram: np.ndarray, segments: int) -> np.ndarray:
-    return ((gram >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
-
-
-def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for segment, gram, level in groups(batches, "segment"):
-        bounds = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
-        for a, b in zip(bounds, np.append(bounds[1:], len(segment))):
-            bits = np.zeros(_SEGMENT_BITS, dtype=bool)
-            grams, levels = gram[a:b].view(np.uint64), level[a:b]
-            each = np.arange(levels.sum()) - np.repeat(np.cumsum(levels) - levels, levels) + 1
-            entries = _entry(np.repeat(grams, levels), each)
-            for probe in range(_PROBES):
-                bits[_bit(entries, probe)] = True
-            yield pa.RecordBatch.from_pydict({"segment": segment[a:a + 1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-
 def _count_of(level: int) -> float:
     """Geometric middle of the whole numbers that a level stands for."""
     low, high = int(np.ceil(_RATIO ** (level - 1) - 1e-9)), int(np.ceil(_RATIO ** level - 1e-9)) - 1
@@ -120,104 +67,157 @@ _COUNTS = np.array([0.0] + [_count_of(level) for level in range(1, 100)])
 class Filter:
     """Levels of n-grams, read by probing."""
 
-    def __init__(self, bits: np.ndarray, segments: int):
-        self.bits, self.segments = bits, segments
-
-    def count(self, grams: np.ndarray) -> np.ndarray:
-        """The stored count of each n-gram to within its level; 0 if absent."""
-        level = np.zeros(len(grams), dtype=np.int64)
-        left, base = np.arange(len(grams)), _segment_of(grams, self.segments) * _SEGMENT_BITS
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        levels = np.floor(np.log(counts) / np.log(_RATIO) + 1e-9).astype(np.int64) + 1
+        self.bits = np.zeros(max(64, int(levels.sum()) * _BITS), dtype=bool)
+        each = np.arange(levels.sum()) - np.repeat(np.cumsum(levels) - levels, levels) + 1
+        entries = self._entry(np.repeat(grams, levels), each)
+        for probe in range(_PROBES):
+            self.bits[self._bit(entries, probe)] = True
+
+    @staticmethod
+    def _entry(gram: np.ndarray, level: np.ndarray) -> np.ndarray:
+        return mix(gram + level.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
+
+    def _bit(self, entry: np.ndarray, probe: int) -> np.ndarray:
+        """An entry's position for one of the hash functions."""
+        step = (entry << np.uint64(32)) | np.uint64(1)
+        return ((entry + np.uint64(probe) * step) >> np.uint64(32)) * np.uint64(len(self.bits)) >> np.uint64(32)
+
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        """The stored level of each n-gram; 0 if absent."""
+        level, left = np.zeros(len(grams), dtype=np.uint8), np.arange(len(grams))
         while len(left):
-            entries = _entry(grams[left], level[left] + 1)
+            entries = self._entry(grams[left], level[left] + np.uint8(1))
             for probe in range(_PROBES):  # most absent n-grams fail the first probe
-                at = _bit(entries, probe) + base[left]
-                there = ((self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1).astype(bool)
+                there = self.bits[self._bit(entries, probe)]
                 left, entries = left[there], entries[there]
+            left = left[level[left] < len(_COUNTS) - 1]
             level[left] += 1
-        return _COUNTS[np.minimum(level, len(_COUNTS) - 1)]
+        return level
+
+
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Runs of ``values`` between the bounds as binary values."""
+    at = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(at), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _score(common, filter_bits, segments: int, total: int, distinct: int):
+def _unpacked(column: np.ndarray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column), kind)
+
+
+def _runs(keys: np.ndarray) -> np.ndarray:
+    """Bounds of the runs of equal keys."""
+    return np.append(np.flatnonzero(np.append(True, keys[1:] != keys[:-1])), len(keys))
+
+
+def _ask(shares: int, chunk_tokens: int):
+    """Texts with their chunk, and each chunk's distinct n-grams with their training counts.
+
+    Words go to even shares as whole hashes.  Pairs go to odd shares, where 32
+    bits tell them apart far better than the filter does.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts = common.value
-        stored_counts = Filter(filter_bits.value, segments)
-        scale = total + 0.5 * (distinct + 1)
+        def flush() -> Iterator[pa.RecordBatch]:
+            tokens, learnt = (np.concatenate(x) for x in zip(*held))
+            for size, grams in enumerate((tokens, _pairs(tokens))):
+                gram, where = np.unique(grams, return_inverse=True)
+                n = np.bincount(where, weights=learnt).astype(np.uint32)
+                share = ((gram >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)).astype(np.int32) * 2 + size
+                bounds = _runs(share)
+                rows = len(bounds) - 1
+                yield pa.RecordBatch.from_pydict({
+                    "chunk": np.full(rows, chunk), "id": pa.nulls(rows, id_type), "held_out": pa.nulls(rows, pa.bool_()),
+                    "text": pa.nulls(rows, text_type), "share": share[bounds[:-1]],
+                    "grams": _packed(gram.astype(np.uint32) if size else gram, bounds), "n": _packed(n, bounds)})
+
+        held: list[tuple[np.ndarray, np.ndarray]] = []
         for batch, data, ends in slices(batches, "text"):
+            if not held:
+                chunk = batch.column("row")[0].as_py()
+            id_type, text_type = batch.schema.field("id").type, batch.schema.field("text").type
             tokens, per_text = _tokens(data, ends)
-            first = np.cumsum(per_text) - per_text
-            word, where = np.unique(tokens, return_inverse=True)
-            at = np.minimum(np.searchsorted(words, word), max(0, len(words) - 1))
-            known = words[at] == word if len(words) else np.zeros(len(word), dtype=bool)
-            exact = np.where(known, counts[at] if len(words) else 0, 0)
-            base = np.where(known, np.log10((exact + 0.5) / scale), 0.0)[where]
-            rare = np.flatnonzero(~known[where])
-            held = stored_counts.count(word)
-            alone = ((held + 0.5) / scale)[where]
-            together = stored_counts.count(_pairs(tokens))
-            together = np.where(together < 2, 0.0, together)  # single pairs are not stored: a false hit
-            before = held[np.append(np.searchsorted(word, _END), where[:-1])]
-            follows = np.where(before > 0, np.minimum(together / np.maximum(before, 1), 1.0), alone)
-            scores = np.stack([np.add.reduceat(np.log10(share * follows + (1 - share) * alone), first) for share in _SHARES])
-            best = scores.max(axis=0)
-            score = best + np.log10(np.mean(10.0 ** (scores - best), axis=0))
-            rare_of = np.append(0, np.cumsum(np.bincount(np.searchsorted(first, rare, "right") - 1, minlength=len(batch)))).astype(np.int32)
+            held.append((tokens, np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False), per_text)))
             yield pa.RecordBatch.from_pydict({
-                "row": batch.column("row"), "id": batch.column("id"), "held_out": batch.column("held_out"), "n_tokens": per_text,
-                "n_common": np.add.reduceat(known[where].astype(np.int64), first), "common_score": np.add.reduceat(base, first),
-                "score": score,
-                "rare": pa.ListArray.from_arrays(pa.array(rare_of), pa.array(tokens[rare].view(np.int64)))})
+                "chunk": np.full(len(batch), chunk), "id": batch.column("id"), "held_out": batch.column("held_out"),
+                "text": batch.column("text"), "share": pa.nulls(len(batch), pa.int32()),
+                "grams": pa.nulls(len(batch), pa.binary()), "n": pa.nulls(len(batch), pa.binary())})
+            if sum(len(t) for t, _ in held) >= chunk_tokens:
+                yield from flush()
+                held = []
+        if held:
+            yield from flush()
+    return run
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per chunk and share the levels of the n-grams asked for, and the exact counts of words."""
+    for share, chunk, grams, n in groups(batches, "share"):
+        bounds = _runs(share)
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            is_pair = bool(share[a] & 1)
+            asked = _unpacked(grams[a:b], np.uint32 if is_pair else np.uint64).astype(np.uint64)
+            gram, where = np.unique(asked, return_inverse=True)
+            count = np.bincount(where, weights=_unpacked(n[a:b], np.uint32)).astype(np.int64)
+            levels = Filter(gram[count > 0], count[count > 0]).levels(gram)
+            ends = np.append(0, np.cumsum([len(x) // 4 for x in n[a:b]]))
+            first = np.arange(b - a) == 0
+            yield pa.RecordBatch.from_pydict({
+                "chunk": chunk[a:b], "share": share[a:b], "levels": _packed(levels[where], ends),
+                "counts": pa.nulls(b - a, pa.binary()) if is_pair else _packed(count[where], ends),
+                "tokens": np.where(first & (not is_pair), count.sum(), 0), "words": np.where(first & (not is_pair), (count > 0).sum(), 0)})
+
+
+def _score(total: int, distinct: int):
+    scale = total + 0.5 * (distinct + 1)
+
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        read = [_tokens(data, ends) for _, data, ends in slices(texts.to_batches(), "text")]
+        tokens, per_text = (np.concatenate(x) for x in zip(*read))
+        first = np.cumsum(per_text) - per_text
+        answers = answers.sort_by("share")
+        is_pair = answers.column("share").to_numpy() % 2 == 1
+        levels, counts = (answers.column(c).to_numpy() for c in ("levels", "counts"))
+        word, where = np.unique(tokens, return_inverse=True)
+        exact = _unpacked(counts[~is_pair], np.int64)[where]
+        held = _COUNTS[_unpacked(levels[~is_pair], np.uint8)]
+        together = _COUNTS[_unpacked(levels[is_pair], np.uint8)][np.unique(_pairs(tokens), return_inverse=True)[1]]
+        alone = ((held + 0.5) / scale)[where]
+        before = held[np.append(np.searchsorted(word, _END), where[:-1])]
+        follows = np.where(before > 0, np.minimum(together / np.maximum(before, 1), 1.0), alone)
+        scores = np.stack([np.add.reduceat(np.log10(weight * follows + (1 - weight) * alone), first) for weight in _WEIGHTS])
+        best = scores.max(axis=0)
+        return pa.table({
+            "id": texts.column("id"), "held_out": texts.column("held_out"), "n_tokens": per_text,
+            "n_known": np.add.reduceat((exact > 0).astype(np.int64), first), "train_tokens": np.full(len(per_text), total),
+            "base_score": np.add.reduceat(np.log10((exact + 0.5) / scale), first),
+            "score": best + np.log10(np.mean(10.0 ** (scores - best), axis=0))})
     return run
 
 
 def ngram_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
-                 max_filter_bytes: int = MAX_FILTER_BYTES, max_common: int = MAX_COMMON) -> DataFrame:
+                 share_bytes: int = SHARE_BYTES, chunk_tokens: int = CHUNK_TOKENS) -> DataFrame:
     """Per row: ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     ``base_score`` is the exact word model's log10 probability with half a count
-    added to every word, ``score`` that of the filter's bigram model.
+    added to every word, ``score`` that of the filters' bigram model.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                         (~training).alias("held_out"), F.col(text_col).alias("text"))
-    counts = stored(texts.where(~F.col("held_out")).select("text").mapInArrow(_count, "gram long, size int, n long")
-                    .repartition("gram")  # tasks have counted already: sum after the exchange alone
-                    .groupBy("gram", "size").agg(F.sum("n").alias("n")).where("size = 1 or n > 1"), "ngram-counts")
-    levels = counts.groupBy("size", _level(F.col("n")).alias("level")).agg(F.count("*").alias("grams"), F.sum("n").alias("n"),
-                                                                         F.min("n").alias("least")).orderBy("level").collect()
-    total, distinct = (sum(r[k] for r in levels if r["size"] == 1) for k in ("n", "grams"))
-    least, entries = 1, sum(r.level * r.grams for r in levels)
-    for floor in sorted({r.least for r in levels}):
-        entries = sum(r.level * r.grams for r in levels if r.least >= floor)
-        least = floor
-        if entries * _BITS <= max_filter_bytes * 8:
-            break
-    segments = max(1, -(-entries * _BITS // _SEGMENT_BITS))
-    common_from = next((floor for floor in sorted({r.least for r in levels if r["size"] == 1})
-                        if sum(r.grams for r in levels if r["size"] == 1 and r.least >= floor) <= max_common), 1 << 62)
-
-    segment = F.floor(F.shiftrightunsigned("gram", 32) * segments / F.lit(1 << 32)).cast("int")
-    built = (counts.where(F.col("n") >= least).select(segment.alias("segment"), "gram", _level(F.col("n")).alias("level"))
-             .repartition("segment").sortWithinPartitions("segment").mapInArrow(_build, "segment int, bits binary").collect())
-    bits = np.zeros((segments, _SEGMENT_BITS // 8), dtype=np.uint8)
-    for r in built:
-        bits[r.segment] = np.frombuffer(r.bits, np.uint8)
-    words = counts.where((F.col("size") == 1) & (F.col("n") >= common_from)).select("gram", "n").toArrow()
-    word, n = words.column("gram").to_numpy().view(np.uint64), words.column("n").to_numpy()
-    order = np.argsort(word)
-    share = spark.sparkContext.broadcast
-    scored = stored(texts.mapInArrow(_score(share((word[order], n[order])), share(bits.ravel()), segments, total, distinct),
-                                     "row long, id " + dict(texts.dtypes)["id"] + ", held_out boolean, n_tokens long, n_common long, "
-                                     "common_score double, score double, rare array<long>"), "scores")
-    rare_words = counts.where((F.col("size") == 1) & (F.col("n") < common_from)).select("gram", "n")
-    scale = total + 0.5 * (distinct + 1)
-    rare = (scored.select("row", F.explode("rare").alias("gram")).groupBy("row", "gram").agg(F.count("*").alias("times"))
-            .join(rare_words, "gram", "left").groupBy("row")
-            .agg(F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("n_rare"),
-                 F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(scale))).alias("rare_score")))
-    return scored.join(rare, "row", "left").select(
-        F.col("id").alias(id_col), "held_out", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score")
+    id_type = texts.schema["id"].dataType.simpleString()
+    shares = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // share_bytes
+    asked = stored(texts.mapInArrow(_ask(shares, chunk_tokens), f"chunk long, id {id_type}, held_out boolean, text string, "
+                                                                "share int, grams binary, n binary"), "ngrams")
+    answers = stored(asked.where("share is not null").select("share", "chunk", "grams", "n")
+                     .repartition("share").sortWithinPartitions("share")
+                     .mapInArrow(_answer, "chunk long, share int, levels binary, counts binary, tokens long, words long"), "ngram-levels")
+    total, distinct = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
+    return (asked.where("share is null").select("chunk", "id", "held_out", "text").groupBy("chunk")
+            .cogroup(answers.select("chunk", "share", "levels", "counts").groupBy("chunk"))
+            .applyInArrow(_score(total, distinct), f"id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+                                                   "base_score double, score double")
+            .withColumnRenamed("id", id_col))
 
 
 def document_scores(spark, sf_dir: str) -> DataFrame:
