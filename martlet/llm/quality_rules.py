@@ -6,10 +6,10 @@ bytes, and the entropy of its tokens.  Prose of one language and length keeps
 within narrow bands; upper-case shouting, symbol noise, tables and repetition
 fall outside.
 
-The bands follow the corpus itself: per language and length class (word counts
-within a power of two) the median, plus or minus a number of spreads, taken
-from the quartiles over all documents.  A class with few documents has no band,
-so nothing is rejected for being rare.
+The bands come from documents known to be good: per language and length class
+(word counts within a power of two) the median, plus or minus a number of
+spreads, taken from the quartiles.  Junk cannot widen them, however common it
+is.  A class with few good documents has no band.
 
 Before that a document fails outright if it has fewer than 20 words, or if more
 than 30 % of its words lie in runs of eight words that occur again in it.
@@ -31,7 +31,7 @@ from martlet.llm.scratch import stored
 from martlet.llm.tokens import PieceTokens, byte_bpe, tokenizer_folder
 
 MIN_WORDS, MAX_REPEATED_PERCENT, REPEAT_WORDS = 20, 30, 8
-#: Spreads that a measure may lie from its class's median, and documents that make a class.
+#: Spreads that a measure may lie from its class's median, and good documents that make a class.
 BAND_WIDTH, MIN_CLASS = 4.5, 50
 #: Parts that a class is joined to its band in, as one class may hold much of the corpus.
 SHARES = 64
@@ -112,24 +112,46 @@ def _measure(folder: str):
             found |= {"chars_per_token": found["word_chars"] / np.maximum(np.diff(bounds), 1),
                       "chars_per_piece": found["word_chars"] / np.maximum(pieces, 1),
                       "byte_share": fallback / np.maximum(pieces, 1), "token_entropy": _entropy(ids, bounds)}
-            yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "lang": batch.column("lang")} | found)
+            yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "name": batch.column("name"), "lang": batch.column("lang")} | found)
     return run
 
 
+def _bands(measured: DataFrame, good: DataFrame) -> DataFrame:
+    """Quartiles of every measure for each language and length class of ``measured``."""
+    found = stored(good.cube("lang", "class").agg(
+        F.grouping_id().alias("over"), F.count("*").alias("docs"),
+        *(F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(c) for c in MEASURES)), "quality-bands")
+
+    def band(over: int, name: str, keys: list[str]) -> DataFrame:
+        enough = F.col("docs") >= (MIN_CLASS if keys else 1)
+        return found.where((F.col("over") == over) & enough).select(*keys, *(F.col(c).alias(f"{name}_{c}") for c in MEASURES))
+    every = (measured.select("lang", "class").distinct()
+             .join(band(0, "own", ["lang", "class"]), ["lang", "class"], "left"))
+    return every.select("lang", "class", *(
+        F.col(f"own_{c}").alias(f"q_{c}") for c in MEASURES))
+
+
 def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-            folder: str | None = None) -> DataFrame:
-    """Per row: counts, tokeniser measures, ``base_failed``, and ``kept``."""
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(lang_col), F.lit("")).alias("lang"), F.col(text_col).alias("text"))
-    schema = ", ".join([f"id {texts.schema['id'].dataType.simpleString()}, lang string", *(f"{c} long" for c in _COUNTS),
-                        *(f"{c} double" for c in MEASURES)])
+            folder: str | None = None, good: DataFrame | None = None, good_col: str = "doc_id") -> DataFrame:
+    """Per row: counts, tokeniser measures, ``base_failed``, and ``kept``.
+
+    ``good`` lists the good documents by ``good_col``, a column of both tables.
+    Without it, or if none of them is here, all documents set the bands, which
+    holds only while junk is rare.
+    """
+    texts = docs.select(F.col(id_col).alias("id"), F.col(good_col if good is not None else id_col).alias("name"),
+                        F.coalesce(F.col(lang_col), F.lit("")).alias("lang"), F.col(text_col).alias("text"))
+    kind = {f.name: f.dataType.simpleString() for f in texts.schema}
+    schema = ", ".join([f"id {kind['id']}, name {kind['name']}, lang string", *(f"{c} long" for c in _COUNTS), *(f"{c} double" for c in MEASURES)])
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     measured = stored(texts.mapInArrow(_measure(folder or tokenizer_folder()), schema)
                       .withColumn("base_failed", failed)
                       .withColumn("class", F.floor(F.log2(F.greatest("n_words", F.lit(1)))).cast("int")), "quality")
-    quartiles = (measured.where(~F.col("base_failed")).groupBy("lang", "class")
-                 .agg(F.count("*").alias("docs"), *(F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(f"q_{c}") for c in MEASURES))
-                 .where(F.col("docs") >= MIN_CLASS).drop("docs")
-                 .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))))
+    models = passed = measured.where(~F.col("base_failed"))
+    if good is not None:
+        models = passed.join(good.select(F.col(good_col).alias("name")), "name", "left_semi")
+        models = passed if models.isEmpty() else models
+    quartiles = _bands(measured, models).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
     outside = F.lit(False)
     for name, (under, over) in MEASURES.items():
         low, middle, high = (F.col(f"q_{name}")[i] for i in range(3))
@@ -145,6 +167,11 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
                     (~F.col("base_failed") & ~F.coalesce(outside, F.lit(False))).alias("kept")))
 
 
+def good_documents(spark, sf_dir: str) -> DataFrame:
+    """Ids of the documents that were labelled as good."""
+    return spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1").select("doc_id")
+
+
 def document_quality(spark, sf_dir: str) -> DataFrame:
     """Quality counts, measures and verdict of all documents."""
-    return quality(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return quality(spark.read.parquet(f"{sf_dir}/documents.parquet"), good=good_documents(spark, sf_dir))
