@@ -9,7 +9,9 @@ fall outside.
 The bands come from documents known to be good: per language and length class
 (word counts within a power of two) the median, plus or minus a number of
 spreads, taken from the quartiles.  Junk cannot widen them, however common it
-is.  A class with few good documents has no band.
+is.  A class with few good documents is judged by a wider band: that of its
+language, or for the entropy, which grows with length, that of its length in
+all languages; failing that, by the band of all good text.
 
 Before that a document fails outright if it has fewer than 20 words, or if more
 than 30 % of its words lie in runs of eight words that occur again in it.
@@ -126,9 +128,11 @@ def _bands(measured: DataFrame, good: DataFrame) -> DataFrame:
         enough = F.col("docs") >= (MIN_CLASS if keys else 1)
         return found.where((F.col("over") == over) & enough).select(*keys, *(F.col(c).alias(f"{name}_{c}") for c in MEASURES))
     every = (measured.select("lang", "class").distinct()
-             .join(band(0, "own", ["lang", "class"]), ["lang", "class"], "left"))
+             .join(band(0, "own", ["lang", "class"]), ["lang", "class"], "left")
+             .join(band(1, "lang", ["lang"]), "lang", "left").join(band(2, "class", ["class"]), "class", "left")
+             .join(band(3, "all", []), F.lit(True), "left"))
     return every.select("lang", "class", *(
-        F.col(f"own_{c}").alias(f"q_{c}") for c in MEASURES))
+        F.coalesce(f"own_{c}", f"class_{c}" if c == "token_entropy" else f"lang_{c}", f"all_{c}").alias(f"q_{c}") for c in MEASURES))
 
 
 def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",

@@ -47,15 +47,15 @@ def test_odd_documents_stand_out(spark):
     assert not any(got[i].kept for i in (900, 901, 902)) and not got[900].base_failed and got[901].base_failed
 
 
-def test_common_junk(spark):
+def test_common_junk_and_rare_classes(spark):
     pick = random.Random(10)
     words = ["the", "river", "turns", "north", "before", "a", "small", "town", "where", "people", "trade", "wool", "and", "bread", "in", "spring"]
-    # Noise made up for this test: a third of all rows.
+    # Noise made up for this test: a third of all rows, and the only text of its language and length.
     noise = lambda n: " ".join(f"#%{pick.randint(0, 99999)}$&" for _ in range(n))
     rows = [(i, " ".join(pick.choices(words, k=100)), "en") for i in range(120)]
-    rows += [(i, noise(100), "en") for i in range(200, 260)]
+    rows += [(i, noise(100), "en") for i in range(200, 260)] + [(300, noise(100), "fi"), (301, noise(3000), "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    for few in (60,):
+    for few in (60, 20):
         got = quality(docs, good=spark.range(few).withColumnRenamed("id", "doc_id")).collect()
         assert len(got) == len(rows) and not any(r.base_failed for r in got)
         assert not any(r.kept for r in got if r.doc_id >= 200) and sum(not r.kept for r in got if r.doc_id < 200) <= 2
