@@ -3,8 +3,9 @@
 Each paragraph earns points for its length and its commas and passes them to
 its ancestors: all to the parent, half to the grandparent, a third to the next.
 A container's score is discounted by the share of its text that stands in
-links.  The best container is kept with those siblings that score well or are
-plain prose themselves.  Menus, headers, footers, asides, forms, scripts and
+links.  An article is kept with those siblings that score well or are plain prose
+themselves.  On a page that marks no article, all text around the best container
+is kept but for runs of links.  Menus, headers, footers, asides, forms, scripts and
 elements named as notices, adverts or comments are cut beforehand.
 
 Blocks are joined by one line feed, white space inside a block is one space.  A
@@ -16,6 +17,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -165,6 +167,23 @@ def _blocks(top: Element) -> list[str]:
     return blocks
 
 
+def _cut_links_around(best: Element) -> None:
+    """Cut what consists of links, beside ``best`` and beside each element that holds it."""
+    here = best
+    while here.parent is not None:
+        left: list[Element | str] = []
+        for in_line, run in groupby(here.parent.children, lambda c: isinstance(c, str) or c.name in INLINE and c is not here):
+            pieces = [c for c in run if isinstance(c, str) or not c.beside]
+            for some in [pieces] if in_line else [[c] for c in pieces]:
+                length = sum(len(c.strip()) if isinstance(c, str) else c.length for c in some)
+                linked = sum(c.linked for c in some if isinstance(c, Element))
+                stays = not in_line and (some[0] is here or some[0].name == "h1" or some[0].score >= max(10.0, 0.2 * best.score))
+                if stays or 3 * linked < max(1, length):
+                    left += some
+        here.parent.children = left
+        here = here.parent
+
+
 def extract(page: str | None) -> str:
     """Main text of one page."""
     root = parse(page or "")
@@ -175,6 +194,9 @@ def extract(page: str | None) -> str:
     best = max(articles or scored, key=lambda e: e.score)
     if best.parent is None:
         return "\n".join(_blocks(best))
+    if not articles:
+        _cut_links_around(best)
+        return "\n".join(_blocks(root))
     blocks: list[str] = []
     for sibling in best.parent.children:
         if not isinstance(sibling, Element) or sibling.beside:

@@ -21,6 +21,14 @@ def test_without_article_element():
     assert extract(page) == prose.strip() + "\nShort."
 
 
+def test_plain_divs_lose_only_links():
+    prose = "Some words, and more words, that make up a paragraph of fair length for the page. " * 3
+    links = "<a href=1>One</a> | <a href=2>Two</a>"
+    page = (f"<body>{links}<h1>Title</h1><div><h2>Part</h2><div><p>{prose}</p><p>{prose}</p><p>{prose}</p></div><div>Short section.</div>"
+            f"<ul><li>Item</ul><blockquote>Quote</blockquote><ul><li><a href=3>Three</a></ul></div>See <a href=4>this</a> for the whole story.</body>")
+    assert extract(page).split("\n") == ["Title", "Part", *[prose.strip()] * 3, "Short section.", "Item", "Quote", "See this for the whole story."]
+
+
 def test_odd_pages(spark):
     assert [extract(p) for p in (None, "", "<", "plain  text", "<div><p>a</div><p>b</p>", "<script>x", "a < b")] == ["", "", "<", "plain text", "a\nb", "", "a < b"]
     assert extract("<div>" * 5000 + "deep") == "deep"
