@@ -52,10 +52,12 @@ class PieceTokens:
     """Token ids of pieces, and with ``measure`` a few numbers about each piece.
 
     Pieces are found by their hash in a sorted array, a tenth of a dict's size.
+    ``starts`` says where pieces begin, given the bytes and bounds of texts.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], measure: Callable[[list[str]], np.ndarray] | None = None):
-        self.encode, self.measure = encode, measure
+    def __init__(self, encode: Callable[[str], list[int]], measure: Callable[[list[str]], np.ndarray] | None = None,
+                 starts: Callable[[np.ndarray, np.ndarray], np.ndarray] = piece_starts):
+        self.encode, self.measure, self.starts = encode, measure, starts
         self._forget()
 
     def _forget(self) -> None:
@@ -74,7 +76,7 @@ class PieceTokens:
 
     def of(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
         """All token ids, each text's bounds in them, and per text the sum of its pieces' measures."""
-        starts = piece_starts(data, ends)
+        starts = self.starts(data, ends)
         stops = np.append(starts[1:], len(data))[:len(starts)]
         distinct, first, where = np.unique(PrefixHash(data).of(starts, stops), return_index=True, return_inverse=True)
         if len(self.keys) + len(distinct) > _REMEMBERED:
