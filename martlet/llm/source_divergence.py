@@ -8,8 +8,9 @@ language does say what sets it apart.
 
 Strings are left behind until the end:
 
-1.  Each task counts the words of its documents and writes them beside their
-    64-bit digests.  Only digests and counts are shuffled and summed.
+1.  Each task counts the words of its documents and writes them down.  Only
+    their 64-bit digests and counts are shuffled, first to find the vocabulary,
+    then for what is in it.
 2.  The least and the greatest string of each digest in the vocabulary show
     whether it stands for several words.  Such a digest is split: its rows carry
     their word as a second key from there on.
@@ -67,28 +68,27 @@ def _distinct(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, digest: n
     return first, where
 
 
-def _tally(digest_bits: int):
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per language, source and word: occurrences and documents among some rows."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remembered("source divergence")
-        for batch, data, ends in slices(batches, "text", _COUNTED):
-            data = LOWER[data]
-            starts, stops = word_bounds(data, ends, _LETTER)
-            digest = PrefixHash(data).of(starts, stops) >> np.uint64(64 - digest_bits)
-            first, where = _distinct(data, starts, stops - starts, digest)
-            groups = list(zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist()))
-            names = {group: i for i, group in enumerate(dict.fromkeys(groups))}
-            group = np.array([names[g] for g in groups], dtype=np.int64)
-            text = np.repeat(np.arange(len(batch)), np.diff(np.searchsorted(starts, ends)))
-            size = max(len(first), 1)
-            in_text, times = np.unique(text * size + where, return_counts=True)
-            key, at = np.unique(group[in_text // size] * size + in_text % size, return_inverse=True)
-            of, word = list(names), first[key % size]
-            yield pa.RecordBatch.from_pydict({
-                "lang": pa.array([of[i][0] for i in key // size], pa.string()), "source": pa.array([of[i][1] for i in key // size], pa.string()),
-                "digest": digest[word].view(np.int64), "n": np.bincount(at, times, len(key)).astype(np.int64),
-                "docs": np.bincount(at, minlength=len(key)), "term": _strings(data, starts[word], (stops - starts)[word])})
-    return run
+    remembered("source divergence")
+    for batch, data, ends in slices(batches, "text", _COUNTED):
+        data = LOWER[data]
+        starts, stops = word_bounds(data, ends, _LETTER)
+        first, where = _distinct(data, starts, stops - starts, PrefixHash(data).of(starts, stops))
+        pairs = pa.StructArray.from_arrays([batch.column("lang"), batch.column("source")], ["lang", "source"]).to_pylist()
+        names = {(p["lang"], p["source"]): None for p in pairs}
+        names = {name: i for i, name in enumerate(names)}
+        group = np.array([names[p["lang"], p["source"]] for p in pairs], dtype=np.int64)
+        text = np.repeat(np.arange(len(batch)), np.diff(np.searchsorted(starts, ends)))
+        in_text, times = np.unique(text * len(first) + where, return_counts=True)
+        text, word = np.divmod(in_text, max(len(first), 1))
+        # A word's rows stand together, so that its text compresses well.
+        key, at = np.unique(word * len(names) + group[text], return_inverse=True)
+        word, group = first[key // len(names)], key % len(names)
+        lang, source = (pa.array([name[i] for name in names], pa.string()).take(pa.array(group)) for i in (0, 1))
+        yield pa.RecordBatch.from_pydict({
+            "lang": lang, "source": source, "term": _strings(data, starts[word], (stops - starts)[word]),
+            "n": np.bincount(at, times, len(key)).astype(np.int64), "docs": np.bincount(at, minlength=len(key))})
 
 
 def _distances(key: tuple, terms: pa.Table, sources: pa.Table) -> pa.Table:
@@ -125,11 +125,13 @@ def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "
     """
     texts = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name)
                           for c, name in ((text_col, "text"), (lang_col, "lang"), (source_col, "source"))))
-    tally = stored(texts.mapInArrow(_tally(digest_bits), "lang string, source string, digest long, n long, docs long, term string"), "terms")
+    tally = (stored(texts.mapInArrow(_tally, "lang string, source string, term string, n long, docs long"), "terms")
+             .withColumn("digest", F.shiftright(F.xxhash64("term"), 64 - digest_bits)))
 
     # Digests in enough documents.  One that stands for several words may be too many, never too few.
-    common = tally.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).drop("docs")
-    names = stored(tally.join(common, ["lang", "digest"], "left_semi").groupBy("lang", "digest")
+    common = stored(tally.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).drop("docs"), "term-digests")
+    tally = tally.join(common, ["lang", "digest"], "left_semi")
+    names = stored(tally.groupBy("lang", "digest")
                    .agg(F.min("term").alias("term"), F.max("term").alias("last")), "term-names")
     mixed = names.where("term != last").select("lang", "digest", F.lit(True).alias("mixed"))
     split = F.lit("")
