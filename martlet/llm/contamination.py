@@ -191,7 +191,7 @@ def _find(block, window: int):
 
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str, window: int) -> Iterator[tuple]:
     """The benchmark's phrases in blocks of at most about ``_BLOCK``, each ready to search."""
-    items = benchmark.select(F.col(id_col).cast("string").alias("item"), F.col(text_col).alias("text"))
+    items = benchmark.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("item"), F.col(text_col).alias("text"))
     phrases = stored(items.mapInArrow(_phrases(window), "item string, phrase array<long>").distinct(), "phrases")
     parts = max(1, -(-phrases.count() // _BLOCK))
     for part in range(parts):
@@ -223,8 +223,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     spans, items = F.array().cast(_SPAN), F.array().cast("array<string>")
     n_words = F.lit(0).cast("long")
     for block in _blocks(benchmark, item_col, item_text_col, window):
+        if "spans" in safe.columns:  # so that blocks are searched one after the other
+            safe = stored(safe, "contamination")
+            sent.unpersist()
         schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in safe.schema) + f", _words long, _spans {_SPAN}, _items array<string>"
-        found = safe.mapInArrow(_find(docs.sparkSession.sparkContext.broadcast(block), window), schema)
+        sent = docs.sparkSession.sparkContext.broadcast(block)
+        found = safe.mapInArrow(_find(sent, window), schema)
         if "spans" in safe.columns:
             found = found.withColumns({"_spans": F.concat("spans", "_spans"), "_items": F.concat("items", "_items")}).drop("spans", "items", "n")
         safe = found.withColumnsRenamed({"_spans": "spans", "_items": "items", "_words": "n"})

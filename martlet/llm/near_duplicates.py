@@ -16,8 +16,8 @@ where the triangle bound allows a match.
 A shard reports one link per point to its group, never all pairs; the links of
 all shards are then joined into components.
 
-Null ids count as one id before all others; a null text has no words, and texts
-without words share fingerprint zero.
+Null ids count as one id before all others and stay null; a null text has no
+words, and texts without words share fingerprint zero.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ SHINGLE = 3
 MAX_BITS = 3
 #: Points that a shard holds on average, and that a leaf compares directly.
 _SHARD, _LEAF = 4096, 256
+#: Stands for a missing id.
+_NO_ID = -(1 << 63)
 
 
 def fingerprint(text: bytes, shingle: int = SHINGLE) -> int:
@@ -70,7 +72,7 @@ def _fingerprints(shingle: int):
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE) -> DataFrame:
     """(doc, point) for every row."""
-    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("doc"), F.col(text_col).alias("text"))
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("doc"), F.col(text_col).alias("text"))
     return texts.mapInArrow(_fingerprints(shingle), "doc long, point long")
 
 
@@ -176,7 +178,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .mapInArrow(_links(max_bits), "a long, b long"))
     named = points.join(components(links), "node", "left").select("point", F.coalesce("component", "node").alias("component_id"))
     return prints.join(named, "point").select(
-        F.col("doc").alias(id_col), F.lpad(F.lower(F.hex("point")), 16, "0").alias("fingerprint"), "component_id")
+        F.nullif("doc", F.lit(_NO_ID)).alias(id_col), F.lpad(F.lower(F.hex("point")), 16, "0").alias("fingerprint"),
+        F.nullif("component_id", F.lit(_NO_ID)).alias("component_id"))
 
 
 def near_duplicate_components(spark, sf_dir: str) -> DataFrame:

@@ -3,25 +3,27 @@
 A byte goes if any string of ``length`` bytes that covers it also starts
 earlier: in a document with a smaller id, or before it in the same document.
 
-Sorting every suffix of a corpus would take many times its size on disk, so
-suffixes are sampled by a cover and sorted in blocks:
-
-1. *Cover sample.*  Of the substrings inside each ``length``-byte string, the
-   one with the smallest hash is the string's anchor.  It depends on the string
-   alone, so any two equal strings have sampled positions at one common offset,
-   as a difference cover guarantees, yet only about 3 % of positions are taken.
-2. *Blocks.*  Anchors are dealt by hash and sorted one block at a time.  A run
-   of strings with one anchor carries a rank, the hash of all bytes it spans.
-   Equal ranks settle long ties at once: every run but the first is a repeat.
-3. *Edges.*  Runs that share an anchor but not a rank lie where a repeated
-   passage begins or ends.  Only their strings are compared one by one.
+Strings are compared by hash, from a sample of positions.  No suffix array is
+built: its suffixes would take many times the corpus on disk.
+
+1. *Anchors.*  Of the substrings inside each ``length``-byte string, the one
+   with the smallest hash is the string's anchor.  It depends on the string
+   alone, so equal strings have their anchors at one common offset, yet only
+   about 3 % of all positions are anchors.
+2. *Runs.*  Neighbouring strings with one anchor make a run.  Runs are dealt by
+   anchor and compared by a hash of all bytes they span: every equal run but the
+   first is a repeat.
+3. *Edges.*  Runs that share an anchor but differ lie where a repeated passage
+   begins or ends.  Only their strings are compared one by one.
 
 Each task first settles the repeats that it can see itself, so a passage in a
-third of all documents still sends a row or two per task.
+third of all documents still sends a row or two per task.  Two strings count as
+equal only if two 64-bit hashes agree: those of run and anchor, or those of the
+whole string and of its first half.
 
-Null ids count as one id before all others and null texts as empty.  Ids name
-documents: an exactly repeated row is the same document, not a repeat, and if
-texts that differ share an id, what is cut from one is cut from all.
+Every row is a text of its own, whatever its id.  Of rows with the same id, or
+with none, the one that is stored first comes first; null ids come before all
+others.  A null text is empty.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from martlet.llm.bytes_core import PrefixHash, groups, mix, pieces, ranges, remembered, slices
-from martlet.llm.scratch import stored
+from martlet.llm.scratch import keyed, stored
 
 LENGTH = 100
 #: Rows that a task gathers before it settles and sends them.
@@ -77,12 +79,12 @@ def _runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray,
             sums.of(starts, starts + count - 1 + length).view(np.int64))
 
 
-def _repeats(value: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which rows come first of their value, and which come later than the first."""
-    order = np.lexsort((start, doc, value))
-    v, d, s = value[order], doc[order], start[order]
+def _repeats(value: np.ndarray, check: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows come first of those with their value and check, and which come later than the first."""
+    order = np.lexsort((start, doc, check, value))
+    v, c, d, s = value[order], check[order], doc[order], start[order]
     new = np.ones(len(v), dtype=bool)
-    new[1:] = v[1:] != v[:-1]
+    new[1:] = (v[1:] != v[:-1]) | (c[1:] != c[:-1])
     first = np.maximum.accumulate(np.where(new, np.arange(len(v)), 0))
     return order[new], order[(d != d[first]) | (s != s[first])]
 
@@ -110,7 +112,7 @@ def _scan(length: int):
     """Runs of all texts, less those that repeat another of the same task."""
     def settle(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         doc, start, count, anchor, rank = (np.concatenate(c) for c in zip(*held))
-        first, later = _repeats(rank, doc, start)
+        first, later = _repeats(rank, anchor, doc, start)
         yield _removal(doc[later], start[later], count[later] + length - 1)
         doc, start, count, anchor, rank = (c[first] for c in (doc, start, count, anchor, rank))
         # Two runs of an anchor are enough to tell the other tasks that it is unclear.
@@ -149,7 +151,7 @@ def _settle(length: int):
             known = rows[5] != _OPEN
             yield _batch(*(c[known] for c in rows))
             anchor, rank, doc, start, count, _ = (c[~known] for c in rows)
-            first, later = _repeats(rank, doc, start)
+            first, later = _repeats(rank, anchor, doc, start)
             yield _removal(doc[later], start[later], count[later] + length - 1)
             _, where, runs = np.unique(anchor[first], return_inverse=True, return_counts=True)
             unclear = first[runs[where] > 1]
@@ -160,10 +162,10 @@ def _settle(length: int):
 def _strings(length: int):
     """Every string of the unclear runs, by hash, less those that repeat another of the same task."""
     def settle(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
-        value, doc, start = (np.concatenate(c) for c in zip(*held))
-        first, later = _repeats(value, doc, start)
+        value, half, doc, start = (np.concatenate(c) for c in zip(*held))
+        first, later = _repeats(value, half, doc, start)
         yield _removal(doc[later], start[later], np.full(len(later), length))
-        yield _batch(value[first], value[first], doc[first], start[first], np.full(len(first), 1), np.full(len(first), _OPEN))
+        yield _batch(value[first], half[first], doc[first], start[first], np.full(len(first), 1), np.full(len(first), _OPEN))
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
@@ -181,8 +183,8 @@ def _strings(length: int):
                 of = np.repeat(text, count)
                 inside = (at >= 0) & (at + length <= len(part))
                 at, of = at[inside], of[inside]
-                value = PrefixHash(part).of(at, at + length).view(np.int64)
-                held.append((value, docs[of], at + offset - ends[of]))
+                sums = PrefixHash(part)
+                held.append((sums.of(at, at + length).view(np.int64), sums.of(at, at + length // 2).view(np.int64), docs[of], at + offset - ends[of]))
                 n += len(at)
             if n >= _HELD:
                 yield from settle(held)
@@ -195,9 +197,9 @@ def _strings(length: int):
 def _compare(length: int):
     """Strings that do not come first of their kind."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for anchor, _, doc, start, size, kind in groups(batches, "anchor"):
+        for value, half, doc, start, size, kind in groups(batches, "anchor"):
             known = kind == _REPEAT
-            _, later = _repeats(anchor[~known], doc[~known], start[~known])
+            _, later = _repeats(value[~known], half[~known], doc[~known], start[~known])
             yield _removal(np.append(doc[known], doc[~known][later]), np.append(start[known], start[~known][later]),
                            np.append(size[known].astype(np.int64), np.full(len(later), length)))
     return compare
@@ -221,27 +223,33 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         removed, spans = (np.diff(np.append(0, np.cumsum(x))[ends]) for x in (gone, opens))
         offsets = np.append(0, np.cumsum(np.diff(ends) - removed))
         kept = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(offsets), pa.py_buffer(data[~gone])])
-        yield pa.RecordBatch.from_pydict({"doc": batch.column("doc"), "kept": kept.cast(pa.binary()),
+        yield pa.RecordBatch.from_pydict({"others": batch.column("others"), "kept": kept.cast(pa.binary()),
                                           "n_bytes": np.diff(ends), "n_removed": removed, "n_spans": spans})
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     length: int = LENGTH) -> DataFrame:
-    """One row per document: its id, the ``kept`` bytes, and counts of bytes, removed bytes and removed runs."""
-    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("doc"),
-                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    """``docs`` with the ``kept`` bytes in place of the text, and counts of bytes, removed bytes and removed runs.
+
+    Other columns that have the names of these four are replaced.
+    """
+    counts = {"kept": "binary", "n_bytes": "long", "n_removed": "long", "n_spans": "long"}
+    others = [c for c in docs.columns if c != text_col and c not in counts]
+    rows = keyed(docs.select(*others, F.coalesce(F.col(text_col), F.lit("")).alias("_text")), id_col, "_doc")
+    rows = rows.select(F.col("_doc").alias("doc"), F.col("_text").alias("text"), F.struct(*others).alias("others"))
+    texts = rows.select("doc", "text")
     runs = texts.mapInArrow(_scan(length), _ROW)
     settled = stored(runs.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_settle(length), _ROW), "runs")
-    by_doc = texts.repartition("doc")  # one exchange of the texts serves both joins
+    by_doc = rows.repartition("doc")  # one exchange of the texts serves both joins
     unclear = (settled.where(F.col("kind") == _UNCLEAR).groupBy("doc")
                .agg(F.collect_list(F.struct("start", "size")).alias("runs")))
-    edges = (by_doc.join(unclear, "doc").mapInArrow(_strings(length), _ROW)
+    edges = (by_doc.select("doc", "text").join(unclear, "doc").mapInArrow(_strings(length), _ROW)
              .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare(length), _ROW))
     cuts = (settled.where(F.col("kind") == _REPEAT).unionByName(edges).groupBy("doc")
             .agg(F.collect_list(F.struct("start", "size")).alias("cuts")))
     return (by_doc.join(cuts, "doc", "left")
-            .mapInArrow(_cut, "doc long, kept binary, n_bytes long, n_removed long, n_spans long")
-            .withColumnRenamed("doc", id_col))
+            .mapInArrow(_cut, ", ".join([f"others {rows.schema['others'].dataType.simpleString()}", *(f"{c} {t}" for c, t in counts.items())]))
+            .select("others.*", *counts))
 
 
 @F.pandas_udf(StringType())
@@ -252,5 +260,5 @@ def as_text(kept: pd.Series) -> pd.Series:
 
 def repeated_text_removal(spark, sf_dir: str) -> DataFrame:
     """Digest of what is left of every document once earlier text is removed."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     return without_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from martlet.session import scratch_path
 
@@ -16,5 +18,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     the returned table is read lazily.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def keyed(docs: DataFrame, id_col: str, name: str) -> DataFrame:
+    """``docs`` with a whole number under ``name`` that tells all rows apart and follows their ids.
+
+    Ids that are whole numbers, none of them missing or repeated, serve
+    themselves.  Otherwise the rows are sorted by id, nulls first, numbered and
+    stored; rows with one id keep the order they had.
+    """
+    if isinstance(docs.schema[id_col].dataType, IntegralType):
+        unclear = docs.groupBy(F.col(id_col).alias("id")).count().where("id is null or count > 1")
+        if unclear.isEmpty():
+            return docs.withColumn(name, F.col(id_col).cast("long"))
+    # The second sort column deals rows with the same id, or none, to many tasks.
+    placed = docs.withColumn("_place", F.monotonically_increasing_id()).orderBy(F.col(id_col).asc_nulls_first(), "_place")
+    return stored(placed.drop("_place").withColumn(name, F.monotonically_increasing_id()), "keyed-rows")

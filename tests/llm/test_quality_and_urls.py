@@ -1,11 +1,16 @@
 """Counts match a plain reading of the text; URL rules match a plain scan of the list."""
 
+import math
+import os
 import random
 from collections import Counter
 
 import numpy as np
+import sentencepiece
+from pyspark.sql import functions as F
 
 from martlet.llm.quality_rules import counts, quality
+from martlet.llm.tokens import byte_bpe
 from martlet.llm.url_rules import PAGE_RULES, judge_urls
 
 SPACE = " \t\n\v\f\r"
@@ -42,7 +47,7 @@ def test_odd_documents_stand_out(spark):
     prose = lambda: " ".join(pick.choices(words, k=100))
     rows = [(i, prose(), None if i % 2 else "en", 1) for i in range(200)]
     noise = [(900, " ".join(f"#%{pick.randint(0, 99999)}$&" for _ in range(100)), "en", 1), (901, None, "en", 1), (902, "few words", "en", 1)]
-    got = {r.doc_id: r for r in quality(spark.createDataFrame(rows + noise, "doc_id long, text string, lang string, kept int")).collect()}
+    got = {r.doc_id: r for r in quality(spark.createDataFrame(rows + noise, "doc_id long, text string, lang string, kept int")).select("doc_id", "quality.*").collect()}
     assert len(got) == 203 and sum(not got[i].kept for i in range(200)) <= 2
     assert not any(got[i].kept for i in (900, 901, 902)) and not got[900].base_failed and got[901].base_failed
 
@@ -56,11 +61,34 @@ def test_common_junk_and_rare_classes(spark):
     rows += [(i, noise(100), "en") for i in range(200, 260)] + [(300, noise(100), "fi"), (301, noise(3000), "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     for few in (60, 20):
-        got = quality(docs, good=spark.range(few).withColumnRenamed("id", "doc_id")).collect()
+        got = quality(docs, good=spark.range(few).withColumnRenamed("id", "doc_id")).select("doc_id", "quality.*").collect()
         assert len(got) == len(rows) and not any(r.base_failed for r in got)
         assert not any(r.kept for r in got if r.doc_id >= 200) and sum(not r.kept for r in got if r.doc_id < 200) <= 2
 
 
+def test_measures_are_those_of_whole_texts(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    own, other = byte_bpe(folder), sentencepiece.SentencePieceProcessor(model_file=f"{folder}/piece_bpe_32k.model")
+    pick = random.Random(11)
+    texts = ["", " ", "  two  spaces \n\n  x", "a\r\n;\r b", "a\u3000 b", "日本語 text 😀", "word " * 40000] + [
+        "".join(pick.choices(["the", " ", " ", "\n", "  ", "Wörter", "1", "}\r", "\t", "😀"], k=200)) for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("lang", F.lit("en"))
+    for r in quality(docs, returned=["text"]).select("text", "quality.*").collect():
+        tokens, pieces = own.encode_ordinary(r.text), other.encode(r.text.removeprefix(" ")) or [0]
+        assert math.isclose(r.chars_per_token, r.word_chars / max(1, len(tokens))), r.text
+        assert math.isclose(r.chars_per_piece, r.word_chars / len(pieces)), r.text
+        assert math.isclose(r.byte_share, sum(map(other.is_byte, pieces)) / len(pieces)), r.text
+        share = [n / len(tokens) for n in Counter(tokens).values()]
+        assert math.isclose(r.token_entropy, -sum(p * math.log2(p) for p in share), abs_tol=1e-9)
+
+
+def test_no_good_document_and_empty_table(spark):
+    docs = spark.createDataFrame([(1, "word " * 10), (2, " ".join(map(str, range(50))))], "doc_id long, text string").withColumn("lang", F.lit(None))
+    none = spark.createDataFrame([], "doc_id long")
+    assert {r.doc_id: r.quality.kept for r in quality(docs, good=none).collect()} == {1: False, 2: True}
+    assert quality(docs.limit(0), good=none).count() == 0
+
+
 def test_url_rules(spark):
     urls = ["http://a.com/", "https://EXAMPLE.com/en/1?x", "http://www.example.com/en/#a", "http://b.net/es/x", "http://b.net/es", "http://net/fr/",
             "http://notexample.com/en/", "no scheme.com/en/", None, "", "x://", "http://example.com/EN/", "http://a.org/en/://b.com/", "http://example.com/en/1?x"]

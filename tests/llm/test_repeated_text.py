@@ -34,9 +34,22 @@ def test_matches_plain_scan(spark):
     assert all((r.n_spans > 0) == (r.n_removed > 0) for r in got)
 
 
+def test_rows_that_share_an_id(spark):
+    pick = random.Random(6)
+    words = lambda n: " ".join("".join(pick.choices("abcdef", k=pick.randint(1, 9))) for _ in range(n))
+    passage = words(40)
+    texts = [words(60), words(60), passage + words(9), words(9) + passage, words(60), None, words(9) + passage + words(30)]
+    rows = [(1, texts[0]), (1, texts[1]), (5, texts[2]), (5, texts[3]), (None, texts[4]), (None, texts[5]), (None, texts[6])]
+    got = without_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    order = [4, 5, 6, 0, 1, 2, 3]  # nulls first
+    want = by_hand({i: (texts[at] or "").encode() for i, at in enumerate(order)}, 100)
+    assert sorted((r.doc_id or 0, bytes(r.kept)) for r in got) == sorted((rows[at][0] or 0, want[i][0]) for i, at in enumerate(order))
+    assert sum(n for _, n in want.values()) > 200
+
+
 def test_empty_table_and_repeated_rows(spark):
     schema = "doc_id long, text string"
     assert without_repeats(spark.createDataFrame([], schema)).count() == 0
     rows = [(1, "word " * 50), (1, "word " * 50), (None, None)]
     got = without_repeats(spark.createDataFrame(rows, schema)).collect()
-    assert len(got) == 3 and len({bytes(r.kept) for r in got if r.n_bytes}) == 1
+    assert len(got) == 3 and sorted(r.n_removed for r in got) == [0, 245, 250]
