@@ -3,7 +3,7 @@
 Each stage takes the documents that the one before it kept, and all but the
 last return the columns of ``documents`` and ``row_id``.  That key is given to
 every row at the start, as a ``doc_id`` may be null or stand for several rows;
-it follows the order of ``doc_id``, with nulls last.  Every result is written to the
+it follows the order of ``doc_id``, with nulls first.  Every result is written to the
 cluster's shared folder before the next stage reads it.
 """
 
@@ -17,40 +17,35 @@ from martlet.llm.near_duplicates import near_duplicates
 from martlet.llm.packing import packed
 from martlet.llm.quality_rules import good_documents, quality
 from martlet.llm.repeated_text import as_text, without_repeats
-from martlet.llm.scratch import stored
+from martlet.llm.scratch import keyed, stored
 
 
 def with_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with a stored key per row, unless they have it already."""
-    if "row_id" in docs.columns:
-        return docs
-    # The second sort column deals rows with the same id, or none, to many tasks.
-    placed = docs.withColumn("_place", F.monotonically_increasing_id()).orderBy(F.col("doc_id").asc_nulls_last(), "_place")
-    return stored(placed.drop("_place").withColumn("row_id", F.monotonically_increasing_id()), "keyed-documents")
+    """``docs`` with a key per row, unless they have it already."""
+    return docs if "row_id" in docs.columns else keyed(docs, "doc_id", "row_id")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
     docs = with_key(docs)
-    kept = quality(docs, "row_id", good=good_documents(spark, sf_dir)).where("kept").select("row_id")
-    return docs.join(kept, "row_id", "left_semi").select(docs.columns)
+    judged = quality(docs, good=good_documents(spark, sf_dir), returned=docs.columns, result="_quality")
+    return judged.where("_quality.kept").drop("_quality")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of near duplicates, keep the document with the smallest id."""
     docs = with_key(docs)
-    kept = near_duplicates(docs, "row_id").where("row_id = component_id").select("row_id")
-    return docs.join(kept, "row_id", "left_semi").select(docs.columns)
+    # Stored, so that Spark knows its size and shuffles the texts only if it is large.
+    copies = stored(near_duplicates(docs, "row_id").where("row_id <> component_id").select("row_id"), "copies")
+    return docs.join(copies, "row_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur earlier in the corpus; a character cut in half goes whole."""
     docs = with_key(docs)
-    left = without_repeats(docs, "row_id").where("n_removed > 0").select("row_id", as_text("kept").alias("_text"))
-    changed = F.col("_text").isNotNull()
-    return docs.join(left, "row_id", "left").withColumns({
-        "text": F.coalesce("_text", "text"),
-        "n_chars": F.when(changed, F.length("_text").cast("long")).otherwise(F.col("n_chars"))}).select(docs.columns)
+    text = F.when(F.col("n_removed") > 0, as_text("kept")).otherwise(F.col("kept").cast("string"))
+    return (without_repeats(docs, "row_id").withColumn("text", text)
+            .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
