@@ -30,7 +30,7 @@ from martlet.llm.scratch import stored
 
 WINDOW = 13
 #: Phrases per broadcast block, and indexed words per shard.
-_BLOCK, _SHARD = 1 << 20, 1 << 20
+_BLOCK, _SHARD = 1 << 20, 1 << 19
 _SAMPLE = 8
 _SPAN = "array<struct<start:long,end:long>>"
 
