@@ -46,6 +46,44 @@ class Rule:
         )
 
 
+#: Names that stored rule documents use for the rule types.
+DOCUMENT_TYPES = {
+    "expect_column_values_to_not_be_null": NOT_NULL,
+    "expect_column_values_to_be_unique": UNIQUE,
+    "expect_column_values_to_be_in_set": IN_SET,
+    "expect_column_values_to_be_between": BETWEEN,
+    "expect_column_values_to_match_regex": REGEX,
+    "expect_column_proportion_of_unique_values_to_be_between": UNIQUE_PROPORTION,
+    "expect_table_row_count_to_be_between": ROW_COUNT,
+}
+
+
+@dataclass(frozen=True)
+class StoredRule:
+    """A rule as a document states it: the ``rule`` is None, with an ``error``, if it makes no sense."""
+
+    type: str
+    column: str | None
+    severity: str
+    rule: Rule | None = None
+    error: str | None = None
+
+    @staticmethod
+    def from_document(entry: dict) -> "StoredRule":
+        kwargs, name = entry.get("kwargs") or {}, str(entry.get("type"))
+        stated = (name, kwargs.get("column"), entry.get("severity") or "critical")
+        if name not in DOCUMENT_TYPES:
+            return StoredRule(*stated, error=f"unknown rule type {name}")
+        kind = DOCUMENT_TYPES[name]
+        needed = [k for k, kinds in (("column", set(DOCUMENT_TYPES.values()) - {ROW_COUNT}), ("value_set", {IN_SET}), ("regex", {REGEX}))
+                  if kind in kinds and kwargs.get(k) is None]
+        if needed:
+            return StoredRule(*stated, error=f"the rule states no {needed[0]}")
+        return StoredRule(*stated, rule=Rule.from_dict({
+            "type": kind, "column": kwargs.get("column"), "severity": stated[2], "values": kwargs.get("value_set"),
+            "pattern": kwargs.get("regex"), "min_value": kwargs.get("min_value"), "max_value": kwargs.get("max_value")}))
+
+
 @dataclass(frozen=True)
 class Suite:
     name: str

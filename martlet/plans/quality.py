@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import os
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,7 +15,7 @@ from pyspark.sql import types as T
 from martlet.operators import facts, model_checks, profiling, rules, staging
 from martlet.session import scratch_path
 from martlet.sources.schemas import RAW_TABLES
-from martlet.sources.tables import read_table, write_table
+from martlet.sources.tables import read_stored, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -92,11 +95,64 @@ def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.summarize(rules.validate_tables(_tables(spark, data_dir)))
 
 
+def _data_error(e: PySparkException | Py4JJavaError) -> str | None:
+    """Spark's message if the rule or the data are at fault; None for anything else, such as a lost cluster."""
+    cause = e.java_exception if isinstance(e, Py4JJavaError) else getattr(e, "_origin", None)
+    while cause is not None and cause.getCause() is not None:
+        cause = cause.getCause()
+    text = str((cause.getMessage() if cause is not None else None) or e).splitlines()[0]
+    # Spark's own messages start with their condition in brackets.
+    at_fault = isinstance(e, AnalysisException) or text.startswith("[") or cause is not None and "PatternSyntax" in cause.getClass().getName()
+    return text if at_fault else None
+
+
+def stored_suites(spark: SparkSession, suite_dir: str) -> dict[str, list[rules.StoredRule]]:
+    """Rules by suite name, from the JSON documents in a folder, one suite each."""
+    documents = [json.loads(r.value) for r in spark.read.text(suite_dir, wholetext=True).collect()]
+    return {d["name"]: [rules.StoredRule.from_document(e) for e in d["expectations"]] for d in documents}
+
+
+def validate_stored_suites(tables: dict[str, DataFrame], suites: dict[str, list[rules.StoredRule]], bound: dict[str, str]) -> DataFrame:
+    """One row per stored rule; ``bound`` names the table of each suite.
+
+    All rules of a suite share one pass over the table.  Only if that pass fails
+    does each rule run on its own, to find those at fault: they get an ``error``
+    and no counts, and the others their results.
+    """
+    spark, rows = next(iter(tables.values())).sparkSession, []
+
+    def evaluated(table: str, suite: str, some: list[rules.StoredRule]) -> list[tuple]:
+        if not some:
+            return []
+        try:
+            found = rules.validate(tables[table], rules.Suite(suite, table, tuple(s.rule for s in some))).collect()
+            return [(table, suite, s.type, s.column, s.severity, r.element_count, None if s.rule.type == rules.NOT_NULL else r.missing_count,
+                     r.unexpected_count, r.unexpected_percent, r.success, None) for s, r in zip(some, found)]
+        except (PySparkException, Py4JJavaError) as e:
+            error = _data_error(e)
+            if error is None:
+                raise
+            if len(some) > 1:
+                return [row for s in some for row in evaluated(table, suite, [s])]
+            return [failed(table, suite, some[0], error)]
+
+    def failed(table: str, suite: str, stated: rules.StoredRule, error: str) -> tuple:
+        return (table, suite, stated.type, stated.column, stated.severity, None, None, None, None, False, error)
+
+    for suite, stated in suites.items():
+        rows += evaluated(bound[suite], suite, [s for s in stated if s.rule])
+        rows += [failed(bound[suite], suite, s, s.error) for s in stated if not s.rule]
+    return spark.createDataFrame(rows, "table_name string, suite string, rule string, column_name string, severity string, element_count bigint, "
+                                       "missing_count bigint, unexpected_count bigint, unexpected_percent double, success boolean, error string")
+
+
 def _checked(tables: dict[str, DataFrame], suite: rules.Suite) -> list[tuple]:
     """One row per rule of a suite; all failed, without counts, if the table cannot be checked."""
     try:
         return [tuple(r) for r in rules.validate(tables[suite.table], suite).select(*rules.RESULT_COLUMNS).collect()]
-    except Exception:
+    except (PySparkException, Py4JJavaError) as e:
+        if _data_error(e) is None:
+            raise
         log.exception("table %s cannot be checked", suite.table)
         known = [{"table_name": suite.table, "suite": suite.name, "rule": r.type, "column_name": r.column,
                   "severity": r.severity, "success": False} for r in suite.rules]
@@ -119,8 +175,7 @@ def run_validation(tables: dict[str, DataFrame], run_id: str, history_path: str,
     )
     store_results(results, history_path)
     stored = read_results(results.sparkSession, history_path).where(F.col("run_id") == run_id)
-    write_table(rules.summarize(stored.drop("run_id")).select(F.lit(run_id).alias("run_id"), "*"),
-                os.path.join(summary_path, f"run_id={run_id}"))
+    write_table(rules.summarize(stored.drop("run_id")), summary_path, run_id, key="run_id")
     return stored.select("run_id", *rules.RESULT_COLUMNS)
 
 
@@ -194,18 +249,16 @@ def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.referential_integrity(_tables(spark, data_dir, RAW_TABLES))
 
 
-def write_quarantine(orders: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
+def write_quarantine(orders: DataFrame, folder: str) -> DataFrame:
     """Store clean and quarantined orders as two tables; return the quarantine read back."""
     clean, bad = profiling.quarantine_orders(orders)
-    write_table(clean, clean_path)
-    write_table(bad, quarantine_path)
-    return orders.sparkSession.read.parquet(quarantine_path)
+    write_table(clean, folder, "clean")
+    write_table(bad, folder, "quarantine")
+    return read_stored(orders.sparkSession, folder, "quarantine")
 
 
 def orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = scratch_path(spark, "quarantine")
-    return write_quarantine(read_table(spark, data_dir, "shop_orders"),
-                            os.path.join(base, "clean"), os.path.join(base, "quarantine"))
+    return write_quarantine(read_table(spark, data_dir, "shop_orders"), scratch_path(spark, "quarantine"))
 
 
 def order_timeline_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from martlet.session import scratch_path
 from martlet.sources.schemas import RAW_SCHEMAS
 from martlet.sources.tables import write_table
 
@@ -28,6 +28,9 @@ CSV_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+#: What exports write for a missing number or time.
+MISSING = ("NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "nan", "NULL", "null", "None")
+
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              line_sep: str = "\n") -> DataFrame:
@@ -35,7 +38,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
     With ``schema`` the columns are typed as declared and a value that does not
     parse fails the read, as does a header with other names (their order is
-    free); without it, types are inferred from the data.
+    free).  In number and time columns the marks of a missing value, such as
+    NA, read as NULL; in text they are text.  Without a schema, types are
+    inferred from the data.
     ``line_sep`` is the record separator ("\n" or "\r\n").  Naming it keeps
     line breaks inside quoted text byte-identical; left to auto-detection the
     parser would rewrite CR LF inside quotes to LF.
@@ -52,7 +57,18 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     if sorted(names) != sorted(schema.names):
         raise ValueError(f"the header has {', '.join(names)}; expected {', '.join(schema.names)}")
     has_text = any(isinstance(f.dataType, T.StringType) for f in schema)
-    return reader.option("multiLine", has_text).schema(T.StructType([schema[n] for n in names])).csv(path).select(*schema.names)
+    text = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    return reader.option("multiLine", has_text).schema(text).csv(path).select(*(_typed(schema[n]).alias(n) for n in schema.names))
+
+
+def _typed(field: T.StructField) -> Column:
+    """A cell's text as the declared type."""
+    text = F.col(field.name)
+    if isinstance(field.dataType, T.StringType):
+        return text
+    text = F.when(~text.isin(*MISSING), text)
+    wrong = F.raise_error(F.lit(f"{field.name} has a value that is no {field.dataType.simpleString()}"))
+    return F.coalesce(text.try_cast(field.dataType), F.when(text.isNotNull(), wrong).cast(field.dataType))
 
 
 REPORT_SCHEMA = "table_name string, status string, row_count bigint, error string"
@@ -65,23 +81,18 @@ def ingest(spark: SparkSession, manifest: dict[str, str], source_dir: str, targe
     One row per entry: 'loaded' with the stored row count, 'missing' when the
     file is absent, 'failed' when it cannot be read under the declared schema.
     A missing or failed table does not stop the others; a rerun replaces the
-    same tables, so the job can be repeated safely.  A file is read to its end
-    before the stored table is touched, so a failed load leaves the old rows.
+    same tables, so the job can be repeated safely.  A failed load leaves the
+    old rows, and views made by ``follow`` show the new ones after a good load.
     """
     report = []
     for table, file_name in manifest.items():
         path = os.path.join(source_dir, file_name)
         try:
             df = read_csv(spark, path, schemas.get(table), line_sep)
-            target = os.path.join(target_dir, f"{table}.parquet")
-            read = scratch_path(spark, "ingest")
-            df.write.parquet(read)
-            write_table(spark.read.parquet(read), target)
-            count = spark.read.parquet(target).count()
-            report.append((table, "loaded", count, None))
+            report.append((table, "loaded", write_table(df, target_dir, table), None))
         except AnalysisException as e:
             status = "missing" if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e) else "failed"
-            report.append((table, status, None, _reason(e)))
+            report.append((table, status, None, f"{file_name} does not exist" if status == "missing" else _reason(e)))
         except Exception as e:
             report.append((table, "failed", None, _reason(e)))
     return spark.createDataFrame(report, REPORT_SCHEMA)

@@ -1,13 +1,17 @@
 """Parquet-backed raw and derived tables.
 
-A *data folder* holds one Parquet file or folder per table, named ``<table>.parquet``.
+A *data folder* as exports deliver it holds one Parquet file or folder per table,
+named ``<table>.parquet``.  A folder that this library writes to holds each table
+as the partition ``table=<table>``, which Spark replaces as a whole: until the new
+rows are complete, the old ones stay.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from martlet.sources.schemas import RAW_SCHEMAS
 
@@ -32,9 +36,40 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> tuple[DataFr
     return tuple(read_table(spark, data_dir, n) for n in names)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table stored at ``path`` with ``df`` (never appends)."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+def stored_path(folder: str, name: str) -> str:
+    return os.path.join(folder, f"table={name}")
+
+
+def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table last written as ``name``; raw tables with their declared schema."""
+    reader = spark.read.schema(RAW_SCHEMAS[name]) if name in RAW_SCHEMAS else spark.read
+    return reader.parquet(stored_path(folder, name))
+
+
+def write_table(df: DataFrame, folder: str, name: str, key: str = "table") -> int:
+    """Replace the table ``name`` with ``df`` (never appends) and return its number of rows.
+
+    ``df`` may not read the table it replaces.
+    """
+    written = Observation()
+    rows = df.observe(written, F.count(F.lit(1)).alias("rows")).withColumn(key, F.lit(name))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(folder)
+    count = written.get.get("rows", 0)
+    if not count:  # no row names the partition, so it was not touched
+        df.limit(0).write.mode("overwrite").parquet(os.path.join(folder, f"{key}={name}"))
+    return count
+
+
+def follow(spark: SparkSession, view: str, source: str) -> None:
+    """Register ``view`` over a stored table's path or a query, replacing an older one.
+
+    The view keeps its text, not a list of files, so it always shows the rows
+    that are stored when it is read.
+    """
+    query = source if source.lstrip().upper().startswith("SELECT") else f"SELECT * FROM {at_path(source)}"
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {query}")
+
+
+def at_path(path: str) -> str:
+    """A stored table's path as a table name in SQL."""
+    return f"parquet.`{path}`"

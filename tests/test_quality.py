@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import Row
 
@@ -106,3 +108,18 @@ def test_unreadable_table_fails_alone(spark, sf0001, tmp_path):
     assert {r.run_id for r in rows} == {"007"}
     verdict = {r.table_name: r.success for r in spark.read.parquet(str(tmp_path / "b")).collect()}
     assert verdict["customers"] is False and len(verdict) == 3
+
+
+def test_stored_rules_fail_alone(spark, tmp_path):
+    # A made-up suite: good rules beside an unknown type, a missing column, a bad pattern and a number asked of text.
+    kinds = [("expect_column_values_to_be_unique", {"column": "k"}), ("expect_column_values_to_sparkle", {"column": "k"}),
+             ("expect_column_values_to_not_be_null", {"column": "colour"}), ("expect_column_values_to_match_regex", {"column": "v", "regex": "("}),
+             ("expect_column_values_to_be_between", {"column": "v", "min_value": 1}), ("expect_column_values_to_be_in_set", {"column": "v"}),
+             ("expect_column_values_to_match_regex", {"column": "v", "regex": "^a"})]
+    (tmp_path / "own.json").write_text(json.dumps({"name": "own", "expectations": [{"type": t, "kwargs": k} for t, k in kinds]}, indent=1))
+    table = spark.createDataFrame([(1, "a"), (1, "b"), (2, None)], "k long, v string")
+    found = {(r.rule.split("_to_")[1], r.column_name, r.success): r for r in
+             quality.validate_stored_suites({"t": table}, quality.stored_suites(spark, str(tmp_path)), {"own": "t"}).collect()}
+    good = [r for r in found.values() if r.error is None]
+    assert sorted((r.unexpected_count, r.element_count, r.success) for r in good) == [(1, 3, False), (2, 3, False)]
+    assert sum(r.error is not None and not r.success and r.element_count is None for r in found.values()) >= 4

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlet.plans import core, jobs
 from martlet.sources.csv import ingest, read_csv
 from martlet.sources.schemas import RAW_SCHEMAS
+from martlet.sources.tables import follow, read_stored, stored_path, write_table
 
 # Made-up review export for the test: quoted CR LF break, doubled quotes, an
 # empty cell (NULL), a quoted empty string, blank-only text and an emoji.
@@ -60,7 +64,7 @@ def test_ingest_reports_missing_and_failed_and_reruns(spark):
     assert first["payments"].status == "missing" and first["payments"].row_count is None
     again = {r.table_name: tuple(r) for r in ingest(spark, manifest, folder, target, line_sep="\r\n").collect()}
     assert again["reviews"] == tuple(first["reviews"])
-    assert spark.read.parquet(os.path.join(target, "reviews.parquet")).count() == 4
+    assert read_stored(spark, target, "reviews").count() == 4
 
 
 def test_nightly_transform_writes_the_three_tables(spark, odd_dir):
@@ -91,7 +95,7 @@ def test_reordered_header_and_failed_reload(spark, tmp_path):
     assert reports[0] == reports[1] and reports[0].status == "failed"
     (source / "t.csv").write_text("c,a\n7,x\n")
     assert ingest(spark, {"t": "t.csv"}, str(source), str(target), schema).first().status == "failed"
-    assert [tuple(r) for r in spark.read.parquet(str(target / "t.parquet")).collect()] == [("x", 7)]
+    assert [tuple(r) for r in read_stored(spark, str(target), "t").collect()] == [("x", 7)]
 
 
 def test_file_without_text_is_read_by_several_tasks(spark, tmp_path):
@@ -110,3 +114,37 @@ def test_file_without_text_is_read_by_several_tasks(spark, tmp_path):
             assert lines.where("freight_value = 1.25").count() == 20000
         finally:
             spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_missing_marks_are_null_outside_text(spark, tmp_path):
+    path = _write(str(tmp_path), "products.csv", "a,b,c\nNA,NA,NA\nx,5,2023-01-02 03:04:05\n,,nan\n")
+    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.IntegerType()), T.StructField("c", T.TimestampNTZType())])
+    rows = [tuple(r) for r in read_csv(spark, path, schema).collect()]
+    assert rows == [("NA", None, None), ("x", 5, dt.datetime(2023, 1, 2, 3, 4, 5)), (None, None, None)]
+
+
+def test_views_follow_replaced_tables(spark, tmp_path):
+    folder = str(tmp_path)
+    orders = lambda *ids: spark.createDataFrame([(i, 1, "delivered", *[None] * 5) for i in ids], RAW_SCHEMAS["shop_orders"])
+    assert write_table(orders(1, 2, 3), folder, "shop_orders") == 3
+    write_table(spark.createDataFrame([(1, 1, 5, 5, None, 2.5, 0.5)], RAW_SCHEMAS["order_items"]), folder, "order_items")
+    write_table(spark.createDataFrame([(1, 1, 1, "x", "SP")], RAW_SCHEMAS["customers"]), folder, "customers")
+    raw = {n: stored_path(folder, n) for n in jobs.MART_TABLES}
+    follow(spark, "kept_view", raw["shop_orders"])
+    jobs.build_marts(spark, raw, str(tmp_path / "marts"))
+    seen = lambda: (spark.table("kept_view").count(), spark.table("stg_orders").count())
+    assert seen() == (3, 3)
+    write_table(orders(7), folder, "shop_orders")
+    assert seen() == (1, 1) and spark.table("stg_orders").first().order_id == 7
+    assert write_table(orders(), folder, "shop_orders") == 0
+    assert seen() == (0, 0)
+    write_table(orders(4, None), folder, "shop_orders")
+    assert seen() == (2, 1)
+
+
+def test_stopped_write_keeps_the_old_table(spark, tmp_path):
+    write_table(spark.range(5), str(tmp_path), "t")
+    stops = spark.range(0, 1000, 1, 4).select(F.when(F.col("id") == 999, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        write_table(stops, str(tmp_path), "t")
+    assert read_stored(spark, str(tmp_path), "t").count() == 5
