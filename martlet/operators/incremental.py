@@ -4,42 +4,50 @@ Each batch of order rows (with the lines of orders first seen in it) is landed
 under its batch id, then only the months its order rows fall in are recomputed
 from everything landed so far and merged by month.  Lines always arrive with
 an order's first row, and an order-metrics group belongs to one purchase time,
-so no other month can change.  The month table's commit log records the last
-merged batch; a restart resumes after it, and replaying a batch is a no-op.
+so no other month can change.  Months are partitions of the stored table, and
+only those touched are replaced.  A batch is recorded once its months are
+complete; a restart resumes after the last one recorded, and a batch that was
+stopped midway is simply done again.
 """
 
 from __future__ import annotations
 
 import os
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.functions.timecols import month_start
 from martlet.operators.facts import monthly_revenue, order_metrics
-from martlet.sources.keyed_table import KeyedTable
+from martlet.sources.tables import write_parts
 
 
 class MonthlyRevenueLedger:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.months = KeyedTable(spark, os.path.join(path, "monthly_revenue"), ["month"])
+        self.months = os.path.join(path, "monthly_revenue")
 
     def _landed(self, name: str) -> str:
         return os.path.join(self.path, "landed", name)
 
     def next_batch(self) -> int:
-        last = self.months.last_commit()
-        return 0 if last is None else last[0] + 1
+        """The first batch that is not merged yet."""
+        try:
+            merged = self.spark.read.parquet(os.path.join(self.path, "merged"))
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return 0
+        return merged.agg(F.max("batch_id")).first()[0] + 1
 
     def merge_batch(self, orders: DataFrame, items: DataFrame, batch_id: int) -> bool:
         """Land one batch and merge the months it touches; False if it was merged before."""
         if batch_id < self.next_batch():
             return False
         for name, df in (("orders", orders), ("items", items)):
-            (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-             .parquet(self._landed(name)))
+            write_parts(df.withColumn("batch_id", F.lit(batch_id)), self._landed(name), ["batch_id"])
         landed_orders = self._read("orders", batch_id)
         landed_items = self._read("items", batch_id)
         touched = orders.select(month_start("order_purchase_timestamp").alias("month")).distinct()
@@ -47,11 +55,13 @@ class MonthlyRevenueLedger:
             touched, F.col("_m").eqNullSafe(touched["month"]), "left_semi").drop("_m")
         lines = landed_items.join(in_touched.select("order_id").distinct(), "order_id", "left_semi")
         updates = monthly_revenue(order_metrics(in_touched, lines))
-        return self.months.merge(updates, batch_id)
+        write_parts(updates.withColumn("part", F.coalesce(F.date_format("month", "yyyy-MM"), F.lit("none"))), self.months, ["part"])
+        write_parts(self.spark.range(1).select("id", F.lit(batch_id).alias("batch_id")), os.path.join(self.path, "merged"), ["batch_id"])
+        return True
 
     def _read(self, name: str, upto: int) -> DataFrame:
         df = self.spark.read.parquet(self._landed(name))
         return df.where(F.col("batch_id") <= upto).drop("batch_id")
 
     def read(self) -> DataFrame:
-        return self.months.read().orderBy(F.col("month").asc_nulls_first())
+        return self.spark.read.parquet(self.months).drop("part").orderBy(F.col("month").asc_nulls_first())

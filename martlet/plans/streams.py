@@ -12,8 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.session import scratch_path
-from martlet.sources.keyed_table import KeyedTable
-from martlet.sources.tables import read_table
+from martlet.sources.tables import read_stored, read_table, write_table
 from martlet.streaming import feed
 
 
@@ -39,6 +38,21 @@ def order_status_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return _current(spark, data_dir, _folder(spark, "current"))
 
 
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = _folder(spark, "history")
+    feed.track_status_history(feed.read_feed_stream(spark, data_dir), os.path.join(base, "table"),
+                              os.path.join(base, "checkpoint")).awaitTermination()
+    return feed.read_status_history(spark, os.path.join(base, "table"))
+
+
+def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _history(spark, data_dir)
+
+
+def daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.daily_backlog(_history(spark, data_dir))
+
+
 def stuck_orders_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.stuck_orders(_current(spark, data_dir, _folder(spark, "stuck")))
 
@@ -59,7 +73,8 @@ def status_change_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame
 
 def status_feed_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     base = _folder(spark, "hourly_final")
-    feed.track_hourly_final(feed.read_feed_stream(spark, data_dir), os.path.join(base, "table"),
+    # One part at a time, so that the watermark moves on as the feed is read.
+    feed.track_hourly_final(feed.read_feed_stream(spark, data_dir, files_per_trigger=1), os.path.join(base, "table"),
                             os.path.join(base, "checkpoint")).awaitTermination()
     return spark.read.parquet(os.path.join(base, "table"))
 
@@ -70,10 +85,10 @@ def order_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = os.path.join(base, "landed")
     feed.land_feed(feed.read_feed_stream(spark, data_dir), landed,
                    os.path.join(base, "checkpoint_landed")).awaitTermination()
-    snapshot = KeyedTable(spark, os.path.join(base, "orders"), ["order_id"])
-    snapshot.merge(feed.snapshot_of_orders(read_table(spark, data_dir, "shop_orders")), 0)
-    feed.merge_feed_into_snapshot(snapshot, current, feed.created_times(feed.read_landed(spark, landed)), 1)
-    return snapshot.read()
+    write_table(feed.snapshot_of_orders(read_table(spark, data_dir, "shop_orders")), base, "orders")
+    created = feed.created_times(feed.read_landed(spark, landed))
+    write_table(feed.merge_feed_into_snapshot(read_stored(spark, base, "orders"), current, created), base, "orders")
+    return read_stored(spark, base, "orders")
 
 
 # ---------------------------------------------------------------------------
@@ -95,6 +110,22 @@ cur AS (SELECT l.order_id, l.order_status, l.updated_at, a.events, a.last_receiv
 
 ORDER_STATUS_CURRENT_SQL = f"WITH {_CURRENT_CTE} SELECT * FROM cur"
 
+_HISTORY_CTE = f"""e AS (SELECT order_id, order_status, updated_at FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id, updated_at ORDER BY {_STAGE} DESC, update_id DESC) AS rn
+  FROM (SELECT DISTINCT * FROM order_status_updates) WHERE order_status IS NOT NULL) WHERE rn = 1),
+c AS (SELECT * FROM (SELECT *, LAG(order_status) OVER (PARTITION BY order_id ORDER BY updated_at) AS was FROM e)
+      WHERE was IS DISTINCT FROM order_status),
+h AS (SELECT order_id, order_status, updated_at AS valid_from,
+             LEAD(updated_at) OVER (PARTITION BY order_id ORDER BY updated_at) AS valid_to FROM c)"""
+
+ORDER_STATUS_HISTORY_SQL = f"WITH {_HISTORY_CTE} SELECT *, valid_to IS NULL AS is_current FROM h"
+
+DAILY_ORDER_BACKLOG_SQL = f"""WITH {_HISTORY_CTE},
+days AS (SELECT CAST(UNNEST(generate_series(MIN(CAST(valid_from AS DATE)), MAX(CAST(valid_from AS DATE)), INTERVAL 1 DAY)) AS DATE) AS day FROM h)
+SELECT day, order_status, COUNT(*) AS orders
+FROM days JOIN h ON valid_from < day + INTERVAL 1 DAY AND (valid_to IS NULL OR valid_to >= day + INTERVAL 1 DAY)
+WHERE order_status NOT IN ('delivered', 'canceled', 'unavailable') GROUP BY 1, 2"""
+
 STUCK_ORDERS_ALERT_SQL = f"""WITH {_CURRENT_CTE}
 SELECT order_id, order_status, updated_at,
   round((epoch_us(TIMESTAMP '2024-01-01') - epoch_us(updated_at)) / 36000000.0) / 100.0 AS hours_stuck

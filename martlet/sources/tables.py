@@ -49,17 +49,22 @@ def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def write_table(df: DataFrame, folder: str, name: str, key: str = "table") -> int:
     """Replace the table ``name`` with ``df`` (never appends) and return its number of rows.
 
-    ``df`` may not read the table it replaces.
+    ``df`` may read the table it replaces, unless it comes out empty.
     """
     written = Observation()
     rows = df.observe(written, F.count(F.lit(1)).alias("rows")).withColumn(key, F.lit(name))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(folder)
+    write_parts(rows, folder, [key])
     count = written.get.get("rows", 0)
     if not count:  # no row names the partition, so it was not touched
         df.limit(0).write.mode("overwrite").parquet(os.path.join(folder, f"{key}={name}"))
     return count
 
 
+def write_parts(df: DataFrame, path: str, by: list[str]) -> None:
+    """Replace the partitions that ``df`` has rows for; all others stay as they are."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+
+
 def follow(spark: SparkSession, view: str, source: str) -> None:
     """Register ``view`` over a stored table's path or a query, replacing an older one.
 

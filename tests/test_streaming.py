@@ -9,14 +9,16 @@ import tempfile
 import pytest
 
 from martlet.plans import streams as S
-from martlet.sources.keyed_table import KeyedTable
 from martlet.sources.schemas import RAW_SCHEMAS
+from martlet.sources.tables import read_stored, write_table
 from martlet.streaming import feed
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = [
     (S.feed_dedup_sink, S.FEED_DEDUP_SINK_SQL),
     (S.order_status_current, S.ORDER_STATUS_CURRENT_SQL),
+    (S.order_status_history, S.ORDER_STATUS_HISTORY_SQL),
+    (S.daily_order_backlog, S.DAILY_ORDER_BACKLOG_SQL),
     (S.stuck_orders_alert, S.STUCK_ORDERS_ALERT_SQL),
     (S.order_lead_times_stream, S.ORDER_LEAD_TIMES_STREAM_SQL),
     (S.status_change_counts_hourly, S.STATUS_CHANGE_COUNTS_HOURLY_SQL),
@@ -43,59 +45,48 @@ def _events():
     return rows
 
 
-def _write_chunks(spark, folder, rows, cuts):
-    schema = RAW_SCHEMAS["order_status_updates"]
-    for i, (a, b) in enumerate(cuts):
-        spark.createDataFrame(rows[a:b], schema).coalesce(1).write.mode("overwrite").parquet(
-            os.path.join(folder, f"part{i}"))
-        for f in os.listdir(os.path.join(folder, f"part{i}")):
-            if f.endswith(".parquet"):
-                os.link(os.path.join(folder, f"part{i}", f),
-                        os.path.join(folder, f"order_status_updates-{i:03d}.parquet"))
+def _land(spark, folder, rows, cuts):
+    """Parts of the feed, landed one after the other."""
+    for a, b in cuts:
+        part = spark.createDataFrame(rows[a:b], RAW_SCHEMAS["order_status_updates"]).coalesce(1)
+        part.write.mode("append").parquet(os.path.join(folder, "order_status_updates.parquet"))
 
 
-def _run_current(spark, src, base, files_per_trigger):
-    q = feed.track_current_status(feed.read_feed_stream(spark, src, files_per_trigger=files_per_trigger),
-                                  os.path.join(base, "t"), os.path.join(base, "c"))
-    q.awaitTermination()
-    return sorted(tuple(r) for r in feed.read_current_status(spark, os.path.join(base, "t")).collect())
+JOBS = [(feed.track_current_status, feed.read_current_status), (feed.track_status_history, feed.read_status_history),
+        (feed.track_lead_times, feed.read_lead_times), (feed.track_hourly_changes, feed.read_hourly_changes)]
 
 
-def test_restart_and_batch_cuts_give_same_current_status(spark):
+@pytest.mark.parametrize("track,read", JOBS, ids=[t.__name__ for t, _ in JOBS])
+def test_restart_and_batch_cuts_give_the_same_table(spark, tmp_path, track, read):
     rows = _events()
-    root = tempfile.mkdtemp(prefix="martlet-feed-")
-    one = os.path.join(root, "one")
-    os.makedirs(one)
-    _write_chunks(spark, one, rows, [(0, len(rows))])
-    whole = _run_current(spark, one, os.path.join(root, "r1"), None)
-
-    many = os.path.join(root, "many")
-    os.makedirs(many)
-    _write_chunks(spark, many, rows, [(0, 3), (3, 6)])
-    base = os.path.join(root, "r2")
-    _run_current(spark, many, base, 1)
+
+    def run(source, base):
+        track(feed.read_feed_stream(spark, str(source), files_per_trigger=1), f"{base}/t", f"{base}/c").awaitTermination()
+        return sorted(map(tuple, read(spark, f"{base}/t").collect()), key=str)
+    _land(spark, tmp_path / "one", rows, [(0, len(rows))])
+    whole = run(tmp_path / "one", tmp_path / "r1")
+    assert whole and read(spark, str(tmp_path / "never")).count() == 0
+    _land(spark, tmp_path / "many", rows[::-1], [(0, 3), (3, 6)])
+    run(tmp_path / "many", tmp_path / "r2")
     # the job stops; more of the feed lands; it restarts on the same checkpoint
-    staged = os.path.join(root, "staged")
-    os.makedirs(staged)
-    _write_chunks(spark, staged, rows[6:], [(0, 2), (2, len(rows) - 6)])
-    for f in sorted(os.listdir(staged)):
-        if f.endswith(".parquet"):
-            os.link(os.path.join(staged, f), os.path.join(many, f.replace("-00", "-10")))
-    resumed = _run_current(spark, many, base, 1)
-    assert resumed == whole
-    by_order = {r[0]: r for r in whole}
-    assert by_order[100][1] == "delivered" and by_order[100][3] == 4
-    assert by_order[200][1] == "approved" and by_order[200][3] == 3
-    assert by_order[300][1] == "delivered"
-
-
-def test_keyed_table_replay_is_noop(spark):
-    path = tempfile.mkdtemp(prefix="martlet-keyed-")
-    table = KeyedTable(spark, path, ["k"])
-    assert table.merge(spark.createDataFrame([(1, "a"), (None, "n")], "k long, v string"), 0)
-    assert table.merge(spark.createDataFrame([(1, "b"), (None, "m")], "k long, v string"), 1)
-    assert not table.merge(spark.createDataFrame([(1, "z")], "k long, v string"), 1)
-    assert sorted(map(tuple, table.read().collect()), key=str) == sorted([(1, "b"), (None, "m")], key=str)
+    _land(spark, tmp_path / "many", rows[::-1], [(6, 8), (8, len(rows))])
+    assert run(tmp_path / "many", tmp_path / "r2") == whole
+    if read is feed.read_current_status:
+        by_order = {r[0]: r for r in whole}
+        assert by_order[100][1] == "delivered" and by_order[100][3] == 4
+        assert by_order[200][1] == "approved" and by_order[200][3] == 3
+        assert by_order[300][1] == "delivered"
+    if read is feed.read_status_history:
+        assert [r[1] for r in sorted(whole, key=lambda r: (r[0], r[2]))] == ["approved", "shipped", "delivered", "approved", "created", "delivered"]
+
+
+def test_backlog_counts_each_waiting_day(spark):
+    day = lambda d, h=12: dt.datetime(2023, 1, d, h)
+    rows = [(1, "created", day(1), day(1, 13)), (1, "shipped", day(1, 13), day(4, 0)), (1, "delivered", day(4, 0), None),
+            (2, "shipped", day(2), None), (3, "lost", day(3, 0), day(3, 1)), (3, "canceled", day(3, 1), None)]
+    history = spark.createDataFrame(rows, "order_id long, order_status string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    got = sorted((r.day.day, r.order_status, r.orders) for r in feed.daily_backlog(history).collect())
+    assert got == [(1, "shipped", 1), (2, "shipped", 2), (3, "shipped", 2), (4, "shipped", 1)]
 
 
 def test_snapshot_merge_is_idempotent(spark, sf0001):
@@ -106,12 +97,12 @@ def test_snapshot_merge_is_idempotent(spark, sf0001):
                               os.path.join(base, "c2")).awaitTermination()
     current = feed.read_current_status(spark, os.path.join(base, "cur"))
     created = feed.created_times(feed.read_landed(spark, landed))
-    snapshot = KeyedTable(spark, os.path.join(base, "orders"), ["order_id"])
-    snapshot.merge(feed.snapshot_of_orders(spark.read.parquet(f"{sf0001}/shop_orders.parquet")), 0)
-    feed.merge_feed_into_snapshot(snapshot, current, created, 1)
-    first = sorted(map(tuple, snapshot.read().collect()), key=str)
-    feed.merge_feed_into_snapshot(snapshot, current, created, 2)
-    second = sorted(map(tuple, snapshot.read().collect()), key=str)
+    write_table(feed.snapshot_of_orders(spark.read.parquet(f"{sf0001}/shop_orders.parquet")), base, "orders")
+
+    def merged():
+        write_table(feed.merge_feed_into_snapshot(read_stored(spark, base, "orders"), current, created), base, "orders")
+        return sorted(map(tuple, read_stored(spark, base, "orders").collect()), key=str)
+    first, second = merged(), merged()
     assert first == second
     assert {r[4] for r in first} <= {"snapshot", "feed", "feed_new"}
     assert len({r[0] for r in first}) == len(first)
