@@ -14,13 +14,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.functions.timecols import month_start
 from martlet.operators.facts import monthly_revenue, order_metrics
-from martlet.sources.tables import write_parts
+from martlet.sources.tables import find_table, write_parts
 
 
 class MonthlyRevenueLedger:
@@ -34,13 +33,8 @@ class MonthlyRevenueLedger:
 
     def next_batch(self) -> int:
         """The first batch that is not merged yet."""
-        try:
-            merged = self.spark.read.parquet(os.path.join(self.path, "merged"))
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return 0
-        return merged.agg(F.max("batch_id")).first()[0] + 1
+        merged = find_table(self.spark, os.path.join(self.path, "merged"))
+        return 0 if merged is None else merged.agg(F.max("batch_id")).first()[0] + 1
 
     def merge_batch(self, orders: DataFrame, items: DataFrame, batch_id: int) -> bool:
         """Land one batch and merge the months it touches; False if it was merged before."""

@@ -1,12 +1,10 @@
 """Exact ranking without pulling a whole group into one task.
 
-``top_k_with_ties`` prunes inside hash buckets first: a row whose rank in the
-whole group is at most k has at most k-1 strictly better rows in its bucket, so
-bucket-level pruning never drops a winner.  Only k rows per bucket (plus ties)
-reach the final per-group ranking.
+``top_k_with_ties`` is a ranking window with a limit, which Spark applies within
+each task before the shuffle.
 
 ``count_below`` gives, for every row, how many rows have a strictly smaller
-value, using range buckets and a prefix sum over bucket totals instead of one
+value, or the sum of their weights, using range buckets and a prefix sum over bucket totals instead of one
 global sort in a single partition.
 """
 
@@ -19,31 +17,20 @@ from martlet.session import checkpoint_root
 
 
 def top_k_with_ties(df: DataFrame, group_cols: list[str], order: list[Column], k: int,
-                    rank_col: str = "rank", dense: bool = False, buckets: int = 64,
-                    bucket_key: list[str] | None = None) -> DataFrame:
+                    rank_col: str = "rank", dense: bool = False) -> DataFrame:
     """Rows ranked at most ``k`` within each group.
 
     ``dense=False`` gives ``rank`` semantics (1 + strictly better rows; ties all
     kept).  ``dense=True`` gives gap-free ``row_number`` ranks, which needs a
     total ``order``.
     """
-    fn = F.row_number if dense else F.rank
-    key = bucket_key or [c for c in df.columns if c not in group_cols]
-    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets))
-    pre = Window.partitionBy(*group_cols, "_bucket").orderBy(*order)
-    pruned = (
-        df.withColumn("_bucket", bucket)
-        .withColumn("_r", fn().over(pre))
-        .where(F.col("_r") <= k)
-        .drop("_r", "_bucket")
-    )
-    final = Window.partitionBy(*group_cols).orderBy(*order)
-    return pruned.withColumn(rank_col, fn().over(final).cast("int")).where(F.col(rank_col) <= k)
+    rank = (F.row_number if dense else F.rank)().over(Window.partitionBy(*group_cols).orderBy(*order))
+    return df.withColumn(rank_col, rank).where(F.col(rank_col) <= k)
 
 
 def count_below(df: DataFrame, value: str, out: str, descending: bool = False,
-                partitions: int | None = None) -> DataFrame:
-    """Add ``out`` = number of rows whose ``value`` is strictly smaller (or larger).
+                partitions: int | None = None, weight: Column | None = None) -> DataFrame:
+    """Add ``out`` = number of rows, or sum of ``weight``, whose ``value`` is strictly smaller (or larger).
 
     Values are first counted per distinct value, range-partitioned, and the
     bucketing is checkpointed so bucket totals and in-bucket sums agree even if
@@ -55,7 +42,7 @@ def count_below(df: DataFrame, value: str, out: str, descending: bool = False,
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     v = F.col(value)
     sort_key = -v if descending else v
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n")).withColumn("_key", sort_key)
+    counts = df.groupBy(value).agg(F.sum(F.lit(1) if weight is None else weight).alias("_n")).withColumn("_key", sort_key)
     bucketed = (
         counts.repartitionByRange(n_parts, "_key")
         .withColumn("_bucket", F.spark_partition_id())
@@ -73,6 +60,6 @@ def count_below(df: DataFrame, value: str, out: str, descending: bool = False,
     ranked = bucketed.select(
         value, "_bucket", F.coalesce(F.sum("_n").over(inside), F.lit(0)).alias("_before")
     ).join(F.broadcast(offsets), "_bucket").select(
-        value, (F.col("_offset") + F.col("_before")).cast("bigint").alias(out)
+        value, (F.col("_offset") + F.col("_before")).alias(out)
     )
     return df.join(ranked, df[value].eqNullSafe(ranked[value]), "left").drop(ranked[value])

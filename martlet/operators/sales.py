@@ -47,8 +47,7 @@ def seller_monthly_rank(items: DataFrame, orders: DataFrame, k: int = 10) -> Dat
         round_money(F.sum(money("price"))).alias("revenue"),
         F.count(F.lit(1)).cast("bigint").alias("lines"),
     )
-    ranked = top_k_with_ties(per_seller, ["month"], [F.col("revenue").desc_nulls_last()], k,
-                             bucket_key=["seller_id"])
+    ranked = top_k_with_ties(per_seller, ["month"], [F.col("revenue").desc_nulls_last()], k)
     return ranked.select("month", "seller_id", "revenue", "lines", "rank")
 
 
@@ -70,8 +69,7 @@ def top_products_per_category(items: DataFrame, products: DataFrame, k: int = 5)
         round_money(F.col("_rev") * F.col("_times")).alias("revenue"),
         (F.col("_lines") * F.col("_times")).alias("lines"), "orders",
     )
-    ranked = top_k_with_ties(per_product, ["product_category_name"], [F.col("revenue").desc_nulls_last()],
-                             k, bucket_key=["product_id"])
+    ranked = top_k_with_ties(per_product, ["product_category_name"], [F.col("revenue").desc_nulls_last()], k)
     return ranked.select("product_category_name", "product_id", "revenue", "lines", "orders", "rank")
 
 

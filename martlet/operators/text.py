@@ -51,5 +51,5 @@ def review_text_terms(reviews: DataFrame, k: int = 20) -> DataFrame:
     ).agg(F.count(F.lit(1)).cast("bigint").alias("reviews"))
     counts = occurrences.join(used_in, ["review_score", "term"])
     ranked = top_k_with_ties(counts, ["review_score"], [F.col("occurrences").desc(), F.col("term").asc()],
-                             k, dense=True, bucket_key=["term"])
+                             k, dense=True)
     return ranked.select("review_score", "rank", "term", "occurrences", "reviews")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlet.operators import persons, sales, sampling, sketches, text, timeseries
+from martlet.operators import persons, planning, sales, sampling, sketches, text, timeseries
 from martlet.plans.sqltext import CUSTOMER_FACTS, LINES, ORDER_FACTS, PERSON_ORDERS, half_up, money_sum, month
+from martlet.session import scratch_path
 from martlet.sources.tables import read_table, read_tables
 
 
@@ -13,6 +14,26 @@ def category_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.category_monthly_revenue(*read_tables(spark, data_dir, "order_items", "shop_orders", "products"))
 
 
+def installment_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.installment_cash_flow(*read_tables(spark, data_dir, "payments", "shop_orders"))
+
+
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.product_abc_classes(read_table(spark, data_dir, "order_items"))
+
+
+def monthly_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.monthly_value_drift(*read_tables(spark, data_dir, "shop_orders", "payments", "order_items", "products"))
+
+
+def order_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide table as stored, without the column that it is stored by."""
+    path = scratch_path(spark, "order_wide_table")
+    planning.store_by_month(planning.order_wide_table(
+        *read_tables(spark, data_dir, "shop_orders", "order_items", "customers", "payments", "reviews")), path)
+    return spark.read.parquet(path).drop("purchase_month")
+
+
 def seller_monthly_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.seller_monthly_rank(*read_tables(spark, data_dir, "order_items", "shop_orders"))
 
@@ -301,3 +322,51 @@ def low_review_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     from martlet.operators import models
     return models.rfm_clusters(_person_values(spark, data_dir))
+
+INSTALLMENT_CASH_FLOW_SQL = f"""WITH {ORDER_FACTS},
+p AS (SELECT CAST(date_trunc('month', purchase) AS TIMESTAMP) AS month, payment_type, GREATEST(payment_installments, 1) AS n,
+             CAST(round(payment_value * 100) AS BIGINT) AS cents FROM payments LEFT JOIN ofacts USING (order_id)),
+parts AS (SELECT *, UNNEST(generate_series(1, n)) AS i FROM p)
+SELECT CAST(month + to_months(CAST(i - 1 AS INTEGER)) AS TIMESTAMP) AS due_month, payment_type, COUNT(*) AS parts,
+       SUM(cents // n + CASE WHEN i = 1 THEN cents - n * (cents // n) ELSE 0 END) / 100.0 AS amount
+FROM parts GROUP BY 1, 2"""
+
+PRODUCT_ABC_CLASSES_SQL = f"""WITH r AS (
+  SELECT product_id, COALESCE({money_sum("price")}, 0) AS revenue
+  FROM (SELECT DISTINCT * FROM order_items WHERE product_id IS NOT NULL) GROUP BY 1),
+s AS (SELECT *, COALESCE(SUM(GREATEST(revenue, 0)) OVER (ORDER BY revenue DESC GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before,
+             SUM(GREATEST(revenue, 0)) OVER () AS total FROM r)
+SELECT product_id, revenue, 100.0 * before / NULLIF(total, 0) AS share_before,
+       CASE WHEN revenue <= 0 OR total = 0 THEN 'C' WHEN 100 * before < 80 * total THEN 'A' WHEN 100 * before < 95 * total THEN 'B' ELSE 'C' END AS abc_class
+FROM s"""
+
+MONTHLY_VALUE_DRIFT_SQL = f"""WITH {ORDER_FACTS},
+m AS (SELECT order_id, CAST(date_trunc('month', purchase) AS TIMESTAMP) AS month FROM ofacts WHERE purchase IS NOT NULL),
+v AS (SELECT 'order_status' AS column_name, month, order_status AS value FROM shop_orders JOIN m USING (order_id)
+      UNION ALL SELECT 'payment_type', month, payment_type FROM payments JOIN m USING (order_id)
+      UNION ALL SELECT 'product_category_name', month, product_category_name
+                FROM order_items JOIN m USING (order_id) LEFT JOIN products USING (product_id)),
+t AS (SELECT column_name, month, COUNT(*) AS rows, LAG(month) OVER (PARTITION BY column_name ORDER BY month) AS before FROM v GROUP BY 1, 2),
+c AS (SELECT v.column_name, v.month, value, COUNT(*) / ANY_VALUE(CAST(rows AS DOUBLE)) AS share FROM v JOIN t USING (column_name, month) GROUP BY 1, 2, 3),
+every AS (SELECT DISTINCT column_name, value FROM c)
+SELECT t.column_name, t.month, t.rows, SUM(ABS(COALESCE(a.share, 0) - COALESCE(b.share, 0))) / 2 AS drift,
+       COUNT(*) FILTER (WHERE a.share > 0 AND NOT EXISTS (
+         SELECT 1 FROM c o WHERE o.column_name = t.column_name AND o.value IS NOT DISTINCT FROM every.value AND o.month < t.month)) AS new_values
+FROM t JOIN every USING (column_name)
+LEFT JOIN c a ON a.column_name = t.column_name AND a.month = t.month AND a.value IS NOT DISTINCT FROM every.value
+LEFT JOIN c b ON b.column_name = t.column_name AND b.month = t.before AND b.value IS NOT DISTINCT FROM every.value
+WHERE t.before IS NOT NULL GROUP BY 1, 2, 3"""
+
+ORDER_WIDE_TABLE_SQL = f"""WITH {ORDER_FACTS}, {CUSTOMER_FACTS}, {LINES},
+st AS (SELECT order_id, arg_min(order_status, (-CASE order_status WHEN 'created' THEN 1 WHEN 'approved' THEN 2 WHEN 'invoiced' THEN 3
+         WHEN 'processing' THEN 3 WHEN 'shipped' THEN 4 WHEN 'delivered' THEN 5 WHEN 'canceled' THEN 5 WHEN 'unavailable' THEN 5 ELSE 0 END,
+         order_status)) AS order_status FROM shop_orders WHERE order_status IS NOT NULL GROUP BY 1),
+l AS (SELECT order_id, COUNT(*) AS lines, COUNT(DISTINCT product_id) AS products, COUNT(DISTINCT seller_id) AS sellers,
+             {money_sum("price")} AS revenue, {money_sum("freight_value")} AS freight FROM lines GROUP BY 1),
+p AS (SELECT order_id, {money_sum("payment_value")} AS paid FROM payments GROUP BY 1),
+r AS (SELECT order_id, COUNT(*) AS reviews, AVG(review_score) AS avg_score
+      FROM (SELECT DISTINCT review_id, order_id, review_score FROM reviews) GROUP BY 1)
+SELECT o.order_id, order_status, customer_id, customer_state, purchase, delivered, estimated, COALESCE(lines, 0), COALESCE(products, 0),
+       COALESCE(sellers, 0), COALESCE(revenue, 0), COALESCE(freight, 0), COALESCE(paid, 0), COALESCE(reviews, 0), avg_score
+FROM ofacts o LEFT JOIN st USING (order_id) LEFT JOIN cfacts USING (customer_id) LEFT JOIN l USING (order_id)
+LEFT JOIN p USING (order_id) LEFT JOIN r USING (order_id)"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,17 +47,28 @@ def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(stored_path(folder, name))
 
 
+def find_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None if there is none yet."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_table(df: DataFrame, folder: str, name: str, key: str = "table") -> int:
     """Replace the table ``name`` with ``df`` (never appends) and return its number of rows.
 
-    ``df`` may read the table it replaces, unless it comes out empty.
+    ``df`` may read the table it replaces, whose rows go only when the new ones are written.
     """
     written = Observation()
     rows = df.observe(written, F.count(F.lit(1)).alias("rows")).withColumn(key, F.lit(name))
     write_parts(rows, folder, [key])
     count = written.get.get("rows", 0)
     if not count:  # no row names the partition, so it was not touched
-        df.limit(0).write.mode("overwrite").parquet(os.path.join(folder, f"{key}={name}"))
+        df.sparkSession.createDataFrame([], df.schema).write.mode("overwrite").parquet(os.path.join(folder, f"{key}={name}"))
     return count
 
 

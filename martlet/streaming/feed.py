@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +22,7 @@ from martlet.functions.money import round_ratio_double
 from martlet.functions.status import FINAL_STATUSES, status_stage
 from martlet.functions.timecols import MICROS_PER_HOUR, as_event_time, from_event_time, micros_between, ntz_literal
 from martlet.sources.schemas import RAW_SCHEMAS
-from martlet.sources.tables import write_parts
+from martlet.sources.tables import find_table, write_parts
 
 FEED = "order_status_updates"
 
@@ -56,11 +55,8 @@ def _keep_changes(per_key: DataFrame, table_path: str, checkpoint: str, availabl
 
 def _newest(spark: SparkSession, table_path: str, schema: str, keys: list[str]) -> DataFrame:
     """Each key's rows from the last batch that changed it; none before the first batch."""
-    try:
-        rows = spark.read.schema(f"{schema}, batch bigint").parquet(table_path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
+    rows = find_table(spark, table_path, f"{schema}, batch bigint")
+    if rows is None:
         return spark.createDataFrame([], schema)
     last = F.max("batch").over(Window.partitionBy(*keys))
     return rows.withColumn("_last", last).where("batch = _last").drop("batch", "_last")

@@ -26,6 +26,10 @@ CASES = [
     (A.cohort_retention, A.COHORT_RETENTION_SQL),
     (A.repeat_purchase_rate, A.REPEAT_PURCHASE_RATE_SQL),
     (A.rfm_scores, A.RFM_SCORES_SQL),
+    (A.installment_cash_flow, A.INSTALLMENT_CASH_FLOW_SQL),
+    (A.product_abc_classes, A.PRODUCT_ABC_CLASSES_SQL),
+    (A.monthly_value_drift, A.MONTHLY_VALUE_DRIFT_SQL),
+    (A.order_wide_table, A.ORDER_WIDE_TABLE_SQL),
     (A.heavy_hitter_products, A.HEAVY_HITTER_PRODUCTS_SQL),
 ]
 
