@@ -6,6 +6,8 @@ returns one row per repeated non-NULL value, ``not_null`` the NULL rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,23 +40,30 @@ def test_not_null(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNull())
 
 
-def failure_count(df: DataFrame, column: str, test: str) -> DataFrame:
-    """A one-row frame with the number of failures of one test."""
-    failing = test_unique(df, column) if test == "unique" else test_not_null(df, column)
-    return failing.agg(F.count(F.lit(1)).alias("failures"))
+def _failures(df: DataFrame, tests: list[tuple[str, str]]) -> DataFrame:
+    """(column_name, test, failures) of a model's tests, from one pass over it.
+
+    Rows are counted per value of the column that must be unique, and the NULLs
+    of all columns along with them.  Each further such column takes a pass more.
+    """
+    unique = [c for c, test in tests if test == "unique"]
+    nulls = [c for c, test in tests if test == "not_null"]
+    missing = [F.count_if(F.col(c).isNull()).alias(f"_null{i}") for i, c in enumerate(nulls)]
+    per_value = df.groupBy(F.col(unique[0]).alias("_value") if unique else F.lit(None).alias("_value")).agg(F.count(F.lit(1)).alias("_n"), *missing)
+    repeated = F.count_if(F.col("_value").isNotNull() & (F.col("_n") > 1))
+    totals = per_value.agg(repeated.alias("_repeated"), *(F.coalesce(F.sum(f"_null{i}"), F.lit(0)).alias(f"_null{i}") for i in range(len(nulls))))
+    row = lambda column, test, failures: F.struct(F.lit(column).alias("column_name"), F.lit(test).alias("test"), F.col(failures).alias("failures"))
+    found = totals.select(F.inline(F.array(*(row(c, "unique", "_repeated") for c in unique[:1]),
+                                           *(row(c, "not_null", f"_null{i}") for i, c in enumerate(nulls)))))
+    return found if len(unique) < 2 else found.unionByName(_failures(df, [(c, "unique") for c in unique[1:]]))
 
 
 def run_model_tests(models: dict[str, DataFrame], tests=DECLARED_TESTS) -> DataFrame:
     """Run each declared test: (model, column_name, test, failures, passed)."""
-    out = None
-    for model, column, test in tests:
-        part = failure_count(models[model], column, test).select(
-            F.lit(model).alias("model"), F.lit(column).alias("column_name"),
-            F.lit(test).alias("test"), F.col("failures").cast("bigint"),
-            (F.col("failures") == 0).alias("passed"),
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    per_model = [_failures(models[model], [(c, t) for m, c, t in tests if m == model]).select(
+        F.lit(model).alias("model"), "column_name", "test", "failures", (F.col("failures") == 0).alias("passed"))
+        for model in dict.fromkeys(m for m, _, _ in tests)]
+    return reduce(DataFrame.unionByName, per_model)
 
 
 def unique_failures(models: dict[str, DataFrame], tests) -> DataFrame:

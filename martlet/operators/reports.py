@@ -1,8 +1,7 @@
 """Reporting and dashboard datasets over the order facts.
 
-Grand totals (shares of all rows or revenue) come from scalar subqueries, which
-Spark evaluates once and broadcasts as a literal: no single-partition window and
-no cross join, whatever the number of groups.
+Grand totals (shares of all rows or revenue) are summed over the finished groups,
+one row per status or category, so the facts behind them are read only once.
 """
 
 from __future__ import annotations
@@ -16,6 +15,11 @@ from martlet.functions.timecols import month_start
 from martlet.operators.facts import mean_by_status
 
 
+def _total(column: str) -> F.Column:
+    """The sum over all rows of a report, which are few by then."""
+    return F.sum(column).over(Window.partitionBy())
+
+
 def _mean_money(total_cents: str, n: str) -> F.Column:
     return round_ratio(F.col(total_cents), F.col(n) * 100, 2).cast(MONEY_OUT)
 
@@ -44,8 +48,7 @@ def monthly_performance(metrics: DataFrame) -> DataFrame:
 def delivery_quality(metrics: DataFrame) -> DataFrame:
     """Per order status: rows, mean days and value, and share of all order rows."""
     by_status = mean_by_status(metrics)
-    # the total is summed from the per-status rows, so the subquery shares their shuffle
-    total = by_status.agg(F.sum("orders")).scalar()
+    total = _total("orders")
     return by_status.select(
         "order_status", "orders", "avg_delivery_days", "avg_order_value",
         round_ratio_double(F.col("orders") * 100, total, 1).alias("pct_of_total"),
@@ -110,7 +113,7 @@ def category_performance(items: DataFrame, products: DataFrame, limit: int | Non
         F.sum(F.col("_price") * 100).alias("_cents"),
         F.count("_price").alias("_n"),
     )
-    total = agg.agg(F.sum("_rev")).scalar()
+    total = _total("_rev")
     out = agg.select(
         "product_category_name",
         F.col("orders").cast("bigint"),

@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import Row
 
-from martlet.operators import rules
+from martlet.operators import model_checks, rules
 from martlet.plans import quality
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -123,3 +123,14 @@ def test_stored_rules_fail_alone(spark, tmp_path):
     good = [r for r in found.values() if r.error is None]
     assert sorted((r.unexpected_count, r.element_count, r.success) for r in good) == [(1, 3, False), (2, 3, False)]
     assert sum(r.error is not None and not r.success and r.element_count is None for r in found.values()) >= 4
+
+
+def test_repeated_values_and_model_tests(spark):
+    model = spark.createDataFrame([(5, 1), (5, None), (5, 2), (6, 3), (None, 4), (None, None), (7, 3), (7, 5)], "a long, b long")
+    declared = [("m", "a", "unique"), ("m", "b", "not_null"), ("m", "b", "unique"), ("m", "a", "not_null")]
+    values = model_checks.unique_failures({"m": model}, [("m", "a"), ("m", "b")])
+    assert sorted(map(tuple, values.collect())) == [("m", "a", 5, 3), ("m", "a", 7, 2), ("m", "b", 3, 2)]
+    found = sorted(map(tuple, model_checks.run_model_tests({"m": model}, declared).collect()))
+    assert found == [("m", "a", "not_null", 2, False), ("m", "a", "unique", 2, False), ("m", "b", "not_null", 2, False), ("m", "b", "unique", 1, False)]
+    empty = model_checks.run_model_tests({"m": model.limit(0)}, declared).collect()
+    assert [(r.failures, r.passed) for r in empty] == [(0, True)] * 4
