@@ -31,11 +31,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from martlet.llm.bytes_core import PrefixHash, groups, mix, pieces, ranges, remembered, slices
 from martlet.llm.scratch import keyed, stored
@@ -205,35 +203,43 @@ def _compare(length: int):
     return compare
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(whole_characters: bool):
     """Each text's bytes without those to remove."""
-    for batch, data, ends in slices(batches, "text"):
-        lists = batch.column("cuts")
-        cuts = lists.flatten()
-        text = np.repeat(np.arange(len(batch)), lists.fill_null([]).value_lengths().to_numpy(zero_copy_only=False))
-        start, size = (cuts.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in ("start", "size"))
-        begin = np.minimum(ends[text] + start, ends[text + 1])
-        depth = np.zeros(len(data) + 1, dtype=np.int32)
-        np.add.at(depth, begin, 1)
-        np.add.at(depth, np.minimum(begin + size, ends[text + 1]), -1)
-        gone = np.cumsum(depth[:-1]) > 0
-        opens = gone.copy()
-        opens[1:] &= ~gone[:-1]
-        opens[ends[:-1][ends[:-1] < len(data)]] = gone[ends[:-1][ends[:-1] < len(data)]]
-        removed, spans = (np.diff(np.append(0, np.cumsum(x))[ends]) for x in (gone, opens))
-        offsets = np.append(0, np.cumsum(np.diff(ends) - removed))
-        kept = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(offsets), pa.py_buffer(data[~gone])])
-        yield pa.RecordBatch.from_pydict({"others": batch.column("others"), "kept": kept.cast(pa.binary()),
-                                          "n_bytes": np.diff(ends), "n_removed": removed, "n_spans": spans})
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, ends in slices(batches, "text"):
+            lists = batch.column("cuts")
+            cuts = lists.flatten()
+            text = np.repeat(np.arange(len(batch)), lists.fill_null([]).value_lengths().to_numpy(zero_copy_only=False))
+            start, size = (cuts.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in ("start", "size"))
+            begin = np.minimum(ends[text] + start, ends[text + 1])
+            depth = np.zeros(len(data) + 1, dtype=np.int32)
+            np.add.at(depth, begin, 1)
+            np.add.at(depth, np.minimum(begin + size, ends[text + 1]), -1)
+            gone = np.cumsum(depth[:-1]) > 0
+            opens = gone.copy()
+            opens[1:] &= ~gone[:-1]
+            opens[ends[:-1][ends[:-1] < len(data)]] = gone[ends[:-1][ends[:-1] < len(data)]]
+            removed, spans = (np.diff(np.append(0, np.cumsum(x))[ends]) for x in (gone, opens))
+            offsets = np.append(0, np.cumsum(np.diff(ends) - removed))
+            kept = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(offsets), pa.py_buffer(data[~gone])])
+            if whole_characters:
+                kept = pa.array([left.decode("utf-8", "ignore") for left in kept.to_pylist()], pa.string())
+            else:
+                kept = kept.cast(pa.binary())
+            yield pa.RecordBatch.from_pydict({"others": batch.column("others"), "kept": kept,
+                                              "n_bytes": np.diff(ends), "n_removed": removed, "n_spans": spans})
+    return cut
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    length: int = LENGTH) -> DataFrame:
+                    length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
     """``docs`` with the ``kept`` bytes in place of the text, and counts of bytes, removed bytes and removed runs.
 
-    Other columns that have the names of these four are replaced.
+    With ``whole_characters`` what is kept is text, without the halves of
+    characters that a cut went through.  Other columns that have the names of
+    these four are replaced.
     """
-    counts = {"kept": "binary", "n_bytes": "long", "n_removed": "long", "n_spans": "long"}
+    counts = {"kept": "string" if whole_characters else "binary", "n_bytes": "long", "n_removed": "long", "n_spans": "long"}
     others = [c for c in docs.columns if c != text_col and c not in counts]
     rows = keyed(docs.select(*others, F.coalesce(F.col(text_col), F.lit("")).alias("_text")), id_col, "_doc")
     rows = rows.select(F.col("_doc").alias("doc"), F.col("_text").alias("text"), F.struct(*others).alias("others"))
@@ -248,16 +254,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     cuts = (settled.where(F.col("kind") == _REPEAT).unionByName(edges).groupBy("doc")
             .agg(F.collect_list(F.struct("start", "size")).alias("cuts")))
     return (by_doc.join(cuts, "doc", "left")
-            .mapInArrow(_cut, ", ".join([f"others {rows.schema['others'].dataType.simpleString()}", *(f"{c} {t}" for c, t in counts.items())]))
+            .mapInArrow(_cut(whole_characters), ", ".join([f"others {rows.schema['others'].dataType.simpleString()}", *(f"{c} {t}" for c, t in counts.items())]))
             .select("others.*", *counts))
 
 
-@F.pandas_udf(StringType())
-def as_text(kept: pd.Series) -> pd.Series:
-    """Bytes as text, without the halves of characters that a cut went through."""
-    return kept.map(lambda b: b.decode("utf-8", "ignore"), na_action="ignore")
-
-
 def repeated_text_removal(spark, sf_dir: str) -> DataFrame:
     """Digest of what is left of every document once earlier text is removed."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
