@@ -16,7 +16,7 @@ from martlet.llm.contamination import contamination, is_contaminated
 from martlet.llm.near_duplicates import near_duplicates
 from martlet.llm.packing import packed
 from martlet.llm.quality_rules import good_documents, quality
-from martlet.llm.repeated_text import as_text, without_repeats
+from martlet.llm.repeated_text import without_repeats
 from martlet.llm.scratch import keyed, stored
 
 
@@ -43,8 +43,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur earlier in the corpus; a character cut in half goes whole."""
     docs = with_key(docs)
-    text = F.when(F.col("n_removed") > 0, as_text("kept")).otherwise(F.col("kept").cast("string"))
-    return (without_repeats(docs, "row_id").withColumn("text", text)
+    return (without_repeats(docs, "row_id", whole_characters=True).withColumn("text", F.col("kept"))
             .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
 
