@@ -6,7 +6,8 @@ A container's score is discounted by the share of its text that stands in
 links.  An article is kept with those siblings that score well or are plain prose
 themselves.  On a page that marks no article, all text around the best container
 is kept but for runs of links.  Menus, headers, footers, asides, forms, scripts and
-elements named as notices, adverts or comments are cut beforehand.
+elements named as notices, adverts or comments are cut beforehand, unless they
+hold the article or most of the page.
 
 Blocks are joined by one line feed, white space inside a block is one space.  A
 null or empty page, or one without text, gives an empty string.
@@ -43,34 +44,60 @@ _BESIDE = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcr
                      r"share|sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|complementary|contentinfo|search|alert|dialog)(?:$|[\s_-])", re.I)
 _HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+_MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>""", re.S)
 _SPACES = re.compile(r"[\s​﻿]+")
 
 
 class Element:
-    __slots__ = ("name", "parent", "children", "beside", "score", "length", "linked")
+    __slots__ = ("name", "parent", "children", "beside", "named", "score", "length", "linked")
 
-    def __init__(self, name: str, parent: Element | None, beside: bool = False):
-        self.name, self.parent, self.beside = name, parent, beside
+    def __init__(self, name: str, parent: Element | None, beside: bool = False, named: bool = False):
+        self.name, self.parent, self.beside, self.named = name, parent, beside or named, named
         self.children: list[Element | str] = []
         self.score = 0.0
         self.length = self.linked = 0
 
 
-def _is_beside(name: str, attributes: str, parent: Element) -> bool:
-    if name in CUT or (name == "header" and parent.name not in ("article", "main", "section")):
-        return True
-    if not attributes or name in ("html", "body", "article", "main"):
+def _is_beside(name: str, parent: Element) -> bool:
+    return name in CUT or (name == "header" and parent.name not in ("article", "main", "section"))
+
+
+def _is_named_beside(name: str, attributes: str) -> bool:
+    """Whether its attributes name the element as something beside the article, or hide it."""
+    if not attributes or name in ("html", "body", "article", "main", "header", "h1"):
         return False
     return bool(_HIDDEN.search(attributes)) or any(_BESIDE.search("".join(m)) for m in _NAMED.findall(attributes))
 
 
+def _keep_misnamed(root: Element) -> None:
+    """Take back elements that are named as if beside the article, yet hold it or most of the page's text.
+
+    Pages name their layout so, as in ``has-sidebar``.
+    """
+    sizes: dict[int, tuple[int, bool]] = {}
+    named, stack = [], [(root, True)]
+    while stack:
+        element, opens = stack.pop()
+        below = [c for c in element.children if isinstance(c, Element) and (not c.beside or c.named)]
+        if opens:
+            stack += [(element, False), *((c, True) for c in below)]
+            continue
+        length = sum(len(c.strip()) for c in element.children if isinstance(c, str)) + sum(sizes[id(c)][0] for c in below)
+        sizes[id(element)] = length, element.name in ("article", "main") or any(sizes[id(c)][1] for c in below)
+        if element.named:
+            named.append(element)
+    for element in named:
+        length, holds_article = sizes[id(element)]
+        element.beside = not (holds_article or 2 * length > sizes[id(root)][0])
+
+
 def parse(page: str) -> Element:
     """The page's tree; unclosed and stray tags are mended as browsers do."""
     root = here = Element("html", None)
     at, end = 0, len(page)
+    last = max(page.rfind(">"), page.rfind("<!"))  # no markup ends after it
     while at < end:
-        tag = _MARKUP.search(page, at)
+        tag = _MARKUP.search(page, at) if at <= last else None
         if tag is None:
             here.children.append(page[at:])
             break
@@ -96,13 +123,14 @@ def parse(page: str) -> Element:
         if name in VOID:
             here.children.append(" " if name == "br" else Element(name, here))
             continue
-        element = Element(name, here, _is_beside(name, tag[3], here))
+        element = Element(name, here, _is_beside(name, here), _is_named_beside(name, tag[3]))
         here.children.append(element)
         if name in RAW:
             close = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(page, at)
             at = close.end() if close else end
         elif not tag[3].rstrip().endswith("/"):
             here = element
+    _keep_misnamed(root)
     return root
 
 
@@ -202,7 +230,7 @@ def extract(page: str | None) -> str:
         if not isinstance(sibling, Element) or sibling.beside:
             continue
         density = sibling.linked / max(1, sibling.length)
-        prose = sibling.name == "p" and density < 0.25 and sibling.length > 80
+        prose = density < 0.25 and (sibling.length > 80 or sibling.name in ("h1", "article"))
         if sibling is best or sibling.score >= max(10.0, 0.2 * best.score) or prose:
             blocks += _blocks(sibling)
     return "\n".join(blocks)

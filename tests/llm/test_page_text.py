@@ -1,5 +1,7 @@
 """Main text of small pages, with broken markup and everything that surrounds an article."""
 
+import time
+
 from martlet.llm.page_text import extract, page_texts
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>var t="</p>";</script></head><body>
@@ -34,3 +36,20 @@ def test_odd_pages(spark):
     assert extract("<div>" * 5000 + "deep") == "deep"
     pages = spark.createDataFrame([(1, "<p>x", "old", 2), (2, None, None, None)], "page_id long, html string, text string, _text int")
     assert [tuple(r) for r in page_texts(pages).orderBy("page_id").collect()] == [(1, 2, "x"), (2, None, "")]
+
+
+def test_layouts_keep_title_and_text(spark):
+    prose = "Some words, and more words, that make up a paragraph of fair length for the page. " * 3
+    text = prose.strip()
+    assert extract(f'<div class="layout has-sidebar"><article><h1>T</h1><p>{prose}</article></div>') == f"T\n{text}"
+    assert extract(f'<div id="page" class="content no-sidebar"><p>{prose}</div><div class="sidebar">Links</div>') == text
+    assert extract(f'<article><header class="entry-header"><h1>T</h1></header><p>{prose}</article>') == f"T\n{text}"
+    assert extract(f"<main><h1>T</h1><article><p>{prose}</article><article><p>{prose}</article></main>") == f"T\n{text}\n{text}"
+    assert page_texts(spark.createDataFrame([], "page_id long, html string")).count() == 0
+
+
+def test_unclosed_tags_take_linear_time():
+    for piece in ("<x ", "<a href=\"", "<", "</p ", "<!-- "):
+        started = time.monotonic()
+        extract(piece * (1_000_000 // len(piece)))
+        assert time.monotonic() - started < 20, piece
