@@ -9,16 +9,17 @@ from pyspark.sql.types import IntegralType
 from martlet.session import scratch_path
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, page_rows: int = 20_000) -> DataFrame:
     """Write ``df`` once as Parquet and read it back.
 
     Later stages then start from shared files: nothing is computed twice, and a
     lost executor costs only its own tasks.  The folder lies under
     ``spark.checkpoint.dir`` and is left to that folder's own clean-up, because
-    the returned table is read lazily.
+    the returned table is read lazily.  A filter skips pages of ``page_rows`` rows,
+    which matters where a row is large.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").option("parquet.page.row.count.limit", page_rows).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
