@@ -1,8 +1,9 @@
 """Judge URLs by a list of rules on host suffixes and path prefixes.
 
-Each distinct URL is expanded into every expression that a rule could have: all
-suffixes of its host with all prefixes of its path whose lengths occur among the
-rules.  Expressions meet the rules on the first four bytes of their digest, a
+Each distinct URL is expanded into every expression that a rule could have: the
+suffixes of its host with as many labels as some rule has, and the prefixes of
+its path as long as some rule's.  So the work per URL follows the rules' shapes,
+however long its host is.  Expressions meet the rules on the first four bytes of their digest, a
 small key to ship; the full digests then confirm a match.  Of the rules that
 fit a URL the longest wins, then the one with the longer host, then a block.
 
@@ -44,8 +45,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", result:
                           _digest(F.col("host"), F.col("path")).alias("digest"))
     listed = listed.withColumn("short", F.substring("digest", 1, 8))
     urls = pages.select(F.col(url_col).alias("_url")).where("_url is not null").distinct()
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    labels = sorted(r.n for r in rules.select(F.size(F.split("host", r"\.")).alias("n")).distinct().collect())
+    # A host with fewer labels gives itself.
+    suffixes = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in labels))) if labels else F.array().cast("array<string>")
     paths = F.filter(F.array(*(F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in lengths)) if lengths
                      else F.array().cast("array<string>"), lambda p: p.isNotNull())
     expressions = (urls.select("_url", host_of(F.col("_url")).alias("host"), path_of(F.col("_url")).alias("path"))

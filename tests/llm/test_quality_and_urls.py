@@ -102,3 +102,11 @@ def test_url_rules(spark):
         fits = [(len(h + p), h + p, v) for v, h, p in PAGE_RULES if (host == h or host.endswith("." + h)) and path.startswith(p)]
         _, rule, verdict = max(fits, default=(0, None, "allow"))
         assert (r.judged.host, r.judged.path, r.judged.rule, r.judged.verdict) == (host, path, rule, verdict), r
+
+
+def test_long_hosts_and_no_rules(spark):
+    rules = spark.createDataFrame(PAGE_RULES, "verdict string, host string, path string")
+    pages = spark.createDataFrame([(1, "http://" + "a." * 200_000 + "example.com/en/1"), (2, "http://com/"), (2, "http://com/")], "page_id int, url string")
+    assert sorted((r.page_id, r.judged.rule) for r in judge_urls(pages, rules).collect()) == [(1, "example.com/en/"), (2, "com/"), (2, "com/")]
+    assert {r.judged.verdict for r in judge_urls(pages, rules.limit(0)).collect()} == {"allow"}
+    assert judge_urls(pages.limit(0), rules).count() == 0
