@@ -12,7 +12,8 @@ different dimensions compare, and a histogram of a node's positions finds its
 median in one pass.  Each pass reads only ids, sizes and positions and sends a
 few thousand counts per node.
 
-Nulls are a value like any other; a null text has no bytes.  Every row counts
+Every row has a point of its own, so repeated rows, and rows without an id, are
+dealt like any others.  Nulls are a value like any other; a null text has no bytes.  Every row counts
 ``overhead`` bytes besides its text.
 """
 
@@ -49,7 +50,7 @@ def _positions(rows: DataFrame, dims: list[str]) -> DataFrame:
         before = F.sum("bytes").over(Window.orderBy(f"v{i}").rowsBetween(Window.unboundedPreceding, -1))
         stretches = (rows.groupBy(f"v{i}").agg(F.sum("size").cast("double").alias("bytes"))
                      .select(f"v{i}", (F.coalesce(before, F.lit(0.0)) / total).alias("from"), (F.col("bytes") / total).alias("width")))
-        inside = F.pmod(F.xxhash64("id", "text_crc32", F.lit(i)), F.lit(1 << 40)) / F.lit(float(1 << 40))
+        inside = F.pmod(F.xxhash64("row", F.lit(i)), F.lit(1 << 40)) / F.lit(float(1 << 40))
         rows = rows.join(F.broadcast(stretches), f"v{i}").withColumn(f"p{i}", F.col("from") + F.col("width") * inside).drop("from", "width", f"v{i}")
     return rows
 
@@ -61,7 +62,7 @@ def kd_shards(docs: DataFrame, dims: list[str], shards: int | None = None, targe
     Give the number of ``shards`` or their ``target_bytes``.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), (F.octet_length(text) + F.lit(overhead)).cast("long").alias("size"),
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), (F.octet_length(text) + F.lit(overhead)).cast("long").alias("size"),
                        F.crc32(text.cast("binary")).alias("text_crc32"), *(F.col(d).alias(f"d{i}") for i, d in enumerate(dims)))
     rows = stored(rows, "sizes")
     names = [f"d{i}" for i in range(len(dims))]
@@ -95,10 +96,10 @@ def kd_shards(docs: DataFrame, dims: list[str], shards: int | None = None, targe
         rows = stored(rows.withColumn("node", reduce(
             lambda other, n: F.when((F.col("node") == n) & branches[n][0], F.lit(n + branches[n][1])).otherwise(other),
             branches, F.col("node"))), "nodes")
-    placed = rows.withColumnRenamed("node", "shard").withColumn("part", F.pmod(F.xxhash64("id", "text_crc32"), F.lit(_PARTS)).cast("int"))
+    placed = rows.withColumnRenamed("node", "shard").withColumn("part", F.pmod(F.xxhash64("row"), F.lit(_PARTS)).cast("int"))
     before = F.sum("rows").over(Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     parts = placed.groupBy("shard", "part").agg(F.count("*").alias("rows")).select("shard", "part", F.coalesce(before, F.lit(0)).alias("before"))
-    number = F.row_number().over(Window.partitionBy("shard", "part").orderBy("id", "text_crc32")) - 1
+    number = F.row_number().over(Window.partitionBy("shard", "part").orderBy("id", "row")) - 1
     return (placed.withColumn("number", number).join(parts, ["shard", "part"])
             .select(F.col("id").alias(id_col), "size", "text_crc32", "shard", (F.col("before") + F.col("number")).alias("slot")))
 

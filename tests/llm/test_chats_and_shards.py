@@ -44,3 +44,17 @@ def test_shards(spark):
         slots[r.shard].append(r.slot)
     assert all(sorted(s) == list(range(len(s))) for s in slots)
     assert max(sizes) < 1.02 * min(sizes)
+
+
+def test_repeated_rows_fill_all_shards(spark):
+    rows = [(1, "the same text " * 7, "a")] * 600 + [(None, None, None)] * 100 + [(i, "other text " * 9, "b") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = kd_shards(docs, ["lang"], target_bytes=12_000).collect()
+    sizes, slots = {}, {}
+    for r in got:
+        sizes[r.shard] = sizes.get(r.shard, 0) + r.size
+        slots.setdefault(r.shard, []).append(r.slot)
+    assert len(got) == 1000 and sorted(sizes) == list(range(-(-sum(sizes.values()) // 12_000)))
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert max(sizes.values()) < 1.05 * min(sizes.values())
+    assert kd_shards(docs.limit(0), ["lang"], shards=4).count() == 0
