@@ -1,6 +1,6 @@
-"""Score texts with a trigram language model held in log-frequency Bloom filters.
+"""Score texts with a bigram language model held in log-frequency Bloom filters.
 
-Counts of words, pairs and triples are gathered over all training documents.  A
+Counts of words and word pairs are gathered over all training documents.  A
 count is stored by its logarithm: an n-gram of level q is entered q times, as
 (n-gram, 1) to (n-gram, q).  Reading it back probes level after level until one
 is missing, so the filter needs no keys and errs only upwards, rarely.
@@ -13,9 +13,9 @@ n-gram, and keep one byte for each answer; the texts themselves stay where they
 are, only the numbers of their words travel.  A larger cluster can take larger
 blocks, and then needs fewer turns.
 
-A word's probability mixes how often it follows the two words before it, the one
-word before it, and any word.  Several fixed mixtures are tried, and a text's
-probability is the mean of what they give, with nothing to tune.
+Pairs and words are mixed in several fixed weights.  A text's probability is the
+mean of what each weight gives, so texts made of known phrases lean on pairs and
+others on words, with nothing to tune.
 
 A training document is scored as if it had been left out: its own n-grams are
 taken off the counts.  So training and held-out documents compare, and only text
@@ -28,7 +28,7 @@ text when documents are dealt to training and held-out rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +43,8 @@ from martlet.session import scratch_path
 SHARE_BYTES, CHUNK_TOKENS, BLOCK_BYTES = 8 << 20, 1 << 20, 32 << 20
 #: Ratio between the counts of two levels, hash functions, and bits per entry (2 % of probes err).
 _RATIO, _PROBES, _BITS = 1.5, 4, 9
-#: Mixtures: the weights of triples and pairs; words have the rest.
-MIXTURES = ((0.0, 0.0), (0.0, 0.1), (0.0, 0.5), (0.0, 0.9), (0.5, 0.3), (0.9, 0.05))
+#: Weights of the pair model; a text's probability is the mean over all of them.
+WEIGHTS = (0.0, 0.1, 0.5, 0.9)
 #: Rows in a page of the stored questions, so that a turn reads only its own shares.
 _PAGE_ROWS = 128
 _END = np.uint64(0x5851F42D4C957F2D)
@@ -59,20 +59,11 @@ def _tokens(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.insert(words, bounds[1:], _END), np.diff(bounds) + 1
 
 
-def _after(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
-
-
-def _grams(tokens: np.ndarray, first: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Distinct words, pairs and triples, each with every token's place among them.
-
-    A text starts after an end, with nothing before it: the triple of its first
-    token (at ``first``) is its pair.
-    """
-    pairs = _after(np.append(_END, tokens[:-1]), tokens)
-    before = np.append(_END, pairs[:-1])
-    before[first] = _END
-    return [np.unique(grams, return_inverse=True) for grams in (tokens, pairs, _after(before, tokens))]
+def _grams(tokens: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Distinct words and pairs, each with every token's place among them; a text starts after an end."""
+    before = np.append(_END, tokens[:-1])
+    pairs = mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
+    return [np.unique(grams, return_inverse=True) for grams in (tokens, pairs)]
 
 
 def _count_of(level: int) -> float:
@@ -130,7 +121,7 @@ def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(at), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _unpacked(column: np.ndarray, kind: type) -> np.ndarray:
+def _unpacked(column: Iterable[bytes], kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column), kind)
 
 
@@ -140,8 +131,8 @@ def _runs(keys: np.ndarray) -> np.ndarray:
 
 
 def _hashes(column: np.ndarray, share: int) -> np.ndarray:
-    """Words are kept as whole hashes; of pairs and triples 32 bits tell those of a share apart."""
-    return _unpacked(column, np.uint32 if share % 3 else np.uint64).astype(np.uint64)
+    """Words are kept as whole hashes; of pairs 32 bits tell those of a share apart."""
+    return _unpacked(column, np.uint32 if share % 2 else np.uint64).astype(np.uint64)
 
 
 def _ask(shares: int, chunk_tokens: int):
@@ -152,14 +143,14 @@ def _ask(shares: int, chunk_tokens: int):
             ids, held_out = (pa.concat_arrays(x) for x in list(zip(*held))[2:])
             ends = np.append(0, np.cumsum(per_text))
             learnt = np.repeat(~held_out.to_numpy(zero_copy_only=False), per_text)
-            for size, (gram, where) in enumerate(_grams(tokens, ends[:-1])):
+            for size, (gram, where) in enumerate(_grams(tokens)):
                 if not size:
                     rows = len(ids)
                     yield pa.RecordBatch.from_pydict({
                         "chunk": np.full(rows, chunk), "id": ids, "held_out": held_out, "words": _packed(where.astype(np.uint32), ends),
                         "share": pa.nulls(rows, pa.int32()), "grams": pa.nulls(rows, pa.binary()), "n": pa.nulls(rows, pa.binary())})
                 n = np.bincount(where, weights=learnt).astype(np.uint32)
-                share = ((gram >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)).astype(np.int32) * 3 + size
+                share = ((gram >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)).astype(np.int32) * 2 + size
                 bounds = _runs(share)
                 rows = len(bounds) - 1
                 yield pa.RecordBatch.from_pydict({
@@ -188,9 +179,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             gram, where = np.unique(_hashes(grams[a:b], share[a]), return_inverse=True)
             count = np.bincount(where, weights=_unpacked(n[a:b], np.uint32)).astype(np.int64)
             bits = Filter.holding(gram[count > 0], count[count > 0]).bits.tobytes()
-            is_word = share[a] % 3 == 0
+            is_word = share[a] % 2 == 0
             yield pa.RecordBatch.from_pydict({
-                "share": share[a:a + 1], "chunk": pa.nulls(1, pa.int64()), "grams": pa.nulls(1, pa.binary()), "counts": pa.nulls(1, pa.binary()),
+                "share": share[a:a + 1], "chunk": pa.nulls(1, pa.int64()), "counts": pa.nulls(1, pa.binary()),
                 "bits": pa.array([bits], pa.binary()), "size": [len(bits)],
                 "tokens": [int(count.sum()) if is_word else 0], "distinct": [int((count > 0).sum()) if is_word else 0]})
             if is_word:
@@ -198,7 +189,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ends = np.append(0, np.cumsum([len(x) // 4 for x in n[a:b]]))
                 none = pa.nulls(rows, pa.int64())
                 yield pa.RecordBatch.from_pydict({
-                    "share": share[a:b], "chunk": chunk[a:b], "grams": pa.array(grams[a:b], pa.binary()), "counts": _packed(count[where], ends),
+                    "share": share[a:b], "chunk": chunk[a:b], "counts": _packed(count[where], ends),
                     "bits": pa.nulls(rows, pa.binary()), "size": none, "tokens": none, "distinct": none})
 
 
@@ -244,27 +235,27 @@ def _score(total: int, distinct: int):
 
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("share")
-        share = answers.column("share").to_numpy()
-        grams, counts, levels = (answers.column(c).to_numpy() for c in ("grams", "counts", "levels"))
-        exact_row = answers.column("levels").is_null().to_numpy()
-        word, exact = _unpacked(grams[exact_row], np.uint64), _unpacked(counts[exact_row], np.int64)
+
+        def answer(column: str, kind: type, size: int = 0) -> np.ndarray:
+            """What a column says of the chunk's distinct words or, for ``size`` 1, pairs."""
+            return _unpacked([x for x, share in zip(answers.column(column).to_pylist(), answers.column("share").to_pylist())
+                              if x is not None and share % 2 == size], kind)
+
+        word, exact = answer("grams", np.uint64), answer("counts", np.int64)
         packed = texts.column("words").to_numpy()
         per_text = np.array([len(x) // 4 for x in packed])
         first = np.cumsum(per_text) - per_text
         where = _unpacked(packed, np.uint32)
         text = np.repeat(np.arange(len(per_text)), per_text)
         learnt = np.repeat(~texts.column("held_out").to_numpy(), per_text)
-        words, pairs, triples = (
-            _others(_COUNTS[_unpacked(levels[~exact_row & (share % 3 == size)], np.uint8)], at, text, learnt)
-            for size, (_, at) in enumerate(_grams(word[where], first)))
-        # Every text ends once, so the ends of the other texts are known at its last token.
-        start = words[first + per_text - 1][text]
+        words, pairs = (_others(_COUNTS[answer("levels", np.uint8, size)], at, text, learnt)
+                        for size, (_, at) in enumerate(_grams(word[where])))
+        # A text starts after an end, whose count without this text is known at its last token.
+        before = np.append(0, words[:-1])
+        before[first] = words[first + per_text - 1]
         alone = (words + 0.5) / scale
-        before = np.where(np.isin(np.arange(len(where)), first), start, np.append(0, words[:-1]))
-        after_one = np.where(before > 0, np.minimum(pairs / np.maximum(before, 1), 1.0), alone)
-        before = np.where(np.isin(np.arange(len(where)), first), start, np.append(0, pairs[:-1]))
-        after_two = np.where(before > 0, np.minimum(triples / np.maximum(before, 1), 1.0), after_one)
-        scores = np.stack([np.add.reduceat(np.log10(two * after_two + one * after_one + (1 - two - one) * alone), first) for two, one in MIXTURES])
+        follows = np.where(before > 0, np.minimum(pairs / np.maximum(before, 1), 1.0), alone)
+        scores = np.stack([np.add.reduceat(np.log10(weight * follows + (1 - weight) * alone), first) for weight in WEIGHTS])
         best = scores.max(axis=0)
         known = exact[where]
         return pa.table({
@@ -280,7 +271,7 @@ def ngram_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", text
     """Per row: ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     ``base_score`` is the exact word model's log10 probability with half a count
-    added to every word, ``score`` that of the filters' trigram model.
+    added to every word, ``score`` that of the filters' bigram model.
     """
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                         (~training).alias("held_out"), F.col(text_col).alias("text"))
@@ -290,10 +281,11 @@ def ngram_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", text
                                                                 "share int, grams binary, n binary"), "ngrams", page_rows=_PAGE_ROWS)
     counted = stored(asked.where("share is not null").select("share", "chunk", "grams", "n")
                      .repartition("share").sortWithinPartitions("share")
-                     .mapInArrow(_count, "share int, chunk long, grams binary, counts binary, bits binary, size long, tokens long, distinct long"),
+                     .mapInArrow(_count, "share int, chunk long, counts binary, bits binary, size long, tokens long, distinct long"),
                      "ngram-counts")
     total, distinct = counted.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
-    answers = (counted.where("chunk is not null").select("chunk", "share", "grams", "counts")
+    answers = (counted.where("chunk is not null").select("chunk", "share", "counts")
+               .unionByName(asked.where("share % 2 = 0").select("chunk", "share", "grams"), allowMissingColumns=True)
                .unionByName(_levels(asked, counted, block_bytes), allowMissingColumns=True))
     return (asked.where("share is null").select("chunk", "id", "held_out", "words").groupBy("chunk")
             .cogroup(answers.groupBy("chunk"))

@@ -6,7 +6,7 @@ from math import ceil, floor, log, log10
 
 from pyspark.sql import functions as F
 
-from martlet.llm.ngram_scores import MIXTURES, ngram_scores
+from martlet.llm.ngram_scores import WEIGHTS, ngram_scores
 
 
 def rounded(n):
@@ -22,9 +22,8 @@ def less(counts, gram, own):
 
 
 def grams(seen):
-    """Words, pairs and triples by their last word; the first word has only an end before it."""
-    before = [".", *seen]
-    return seen, list(zip(before, seen)), [(".", seen[0])] + list(zip(before, seen, seen[1:]))
+    """Words, and pairs by their second word; the first word follows an end."""
+    return seen, list(zip([".", *seen], seen))
 
 
 def test_every_ngram_counts_at_any_size(spark):
@@ -32,7 +31,7 @@ def test_every_ngram_counts_at_any_size(spark):
     rows = [(i, " ".join(f"w{int(pick.paretovariate(0.6)) % 900}" for _ in range(pick.randint(0, 60)))) for i in range(600)]
     rows += [(None, None), (600, rows[7][1]), (600, rows[7][1]), (605, rows[8][1])]
     tokens = [[*(text or "").split(), "."] for _, text in rows]
-    counts = [Counter(), Counter(), Counter()]
+    counts = [Counter(), Counter()]
     for (i, _), seen in zip(rows, tokens):
         if i is not None and i % 5:
             for count, found in zip(counts, grams(seen)):
@@ -48,19 +47,17 @@ def test_every_ngram_counts_at_any_size(spark):
         assert got[i].train_tokens == total and got[i].n_known == sum(words[w] > 0 for w in seen)
         assert abs(got[i].base_score - sum(log10((words[w] + 0.5) / scale) for w in seen)) < 1e-6
         own = [Counter(found if i is not None and i % 5 else []) for found in grams(seen)]
-        by_mixture = []
-        for two, one in MIXTURES:
+        by_weight = []
+        for weight in WEIGHTS:
             score = 0.0
-            for at, (word, pair, triple) in enumerate(zip(*grams(seen))):
+            for word, pair in zip(*grams(seen)):
                 alone = (less(words, word, own[0]) + 0.5) / scale
-                context = less(words, pair[0], own[0])
-                after_one = min(less(counts[1], pair, own[1]) / context, 1) if context else alone
-                context = less(counts[1], grams(seen)[1][at - 1], own[1]) if at else context
-                after_two = min(less(counts[2], triple, own[2]) / context, 1) if context else after_one
-                score += log10(two * after_two + one * after_one + (1 - two - one) * alone)
-            by_mixture.append(score)
-        best = max(by_mixture)
-        near += abs(got[i].score - best - log10(sum(10 ** (s - best) for s in by_mixture) / len(MIXTURES))) < 0.03 * len(seen)
+                before = less(words, pair[0], own[0])
+                follows = min(less(counts[1], pair, own[1]) / before, 1) if before else alone
+                score += log10(weight * follows + (1 - weight) * alone)
+            by_weight.append(score)
+        best = max(by_weight)
+        near += abs(got[i].score - best - log10(sum(10 ** (s - best) for s in by_weight) / len(WEIGHTS))) < 0.02 * len(seen)
     assert near > 0.9 * len(rows)
 
 
