@@ -42,14 +42,12 @@ def review_text_terms(reviews: DataFrame, k: int = 20) -> DataFrame:
         "review_comment_message",
         F.regexp_extract_all(folded_text_udf("review_comment_message"), F.lit(TERM_PATTERN), 0).alias("_terms"),
     )
-    tokens = msgs.join(folded, "review_comment_message").select("review_score", "_terms")
-    occurrences = tokens.select("review_score", F.explode("_terms").alias("term")).groupBy(
-        "review_score", "term"
-    ).agg(F.count(F.lit(1)).cast("bigint").alias("occurrences"))
-    used_in = tokens.select("review_score", F.explode(F.array_distinct("_terms")).alias("term")).groupBy(
-        "review_score", "term"
-    ).agg(F.count(F.lit(1)).cast("bigint").alias("reviews"))
-    counts = occurrences.join(used_in, ["review_score", "term"])
+    # In sorted order a term's first place in a message is where it differs from the one before.
+    tokens = msgs.join(folded, "review_comment_message").select("review_score", F.array_sort("_terms").alias("_terms"))
+    marked = F.transform("_terms", lambda term, i: F.struct(
+        term.alias("term"), (~term.eqNullSafe(F.get("_terms", i - 1))).cast("int").alias("is_first")))
+    counts = tokens.select("review_score", F.inline(marked)).groupBy("review_score", "term").agg(
+        F.count(F.lit(1)).cast("bigint").alias("occurrences"), F.sum("is_first").cast("bigint").alias("reviews"))
     ranked = top_k_with_ties(counts, ["review_score"], [F.col("occurrences").desc(), F.col("term").asc()],
                              k, dense=True)
     return ranked.select("review_score", "rank", "term", "occurrences", "reviews")
