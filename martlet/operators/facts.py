@@ -17,7 +17,7 @@ from martlet.functions.money import MONEY_OUT, money, round_money, round_ratio,
 from martlet.functions.timecols import calendar_days, month_start, whole_days_between
 
 
-def _line_totals(items: DataFrame) -> DataFrame:
+def line_totals(items: DataFrame) -> DataFrame:
     """Per ``order_id``: exact price sum (NULL if no priced line) and non-NULL line ids."""
     return (
         items.where(F.col("order_id").isNotNull())
@@ -42,7 +42,7 @@ def order_metrics(orders: DataFrame, items: DataFrame) -> DataFrame:
         "order_id", "customer_id", "order_status", "order_purchase_timestamp",
         calendar_days("order_purchase_timestamp", "order_delivered_customer_date").alias("_days"),
     )
-    joined = keyed.join(_line_totals(items), "order_id", "inner")
+    joined = keyed.join(line_totals(items), "order_id", "inner")
     return (
         joined.groupBy("order_id", "customer_id", "order_status", "order_purchase_timestamp")
         .agg(
@@ -105,7 +105,7 @@ def mart_order_metrics(stg_orders: DataFrame, stg_items: DataFrame) -> DataFrame
         "order_id", "customer_id", "order_status", "purchase_ts",
         whole_days_between("purchase_ts", "delivered_ts").alias("delivery_days"),
     )
-    joined = keyed.join(_line_totals(stg_items), "order_id", "inner")
+    joined = keyed.join(line_totals(stg_items), "order_id", "inner")
     return (
         joined.groupBy("order_id", "customer_id", "order_status", "purchase_ts", "delivery_days")
         .agg(F.sum("_price_sum").alias("_value"), F.sum("_item_ids").alias("items_count"))
