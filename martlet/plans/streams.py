@@ -73,8 +73,9 @@ def status_change_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame
 
 def status_feed_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     base = _folder(spark, "hourly_final")
-    # One part at a time, so that the watermark moves on as the feed is read.
-    feed.track_hourly_final(feed.read_feed_stream(spark, data_dir, files_per_trigger=1), os.path.join(base, "table"),
+    # In portions, so that the watermark moves on as the feed is read. A micro-batch has a cost of its own,
+    # so their number follows the feed's size, not its number of parts.
+    feed.track_hourly_final(feed.read_feed_stream(spark, data_dir, bytes_per_trigger=64 << 20), os.path.join(base, "table"),
                             os.path.join(base, "checkpoint")).awaitTermination()
     return spark.read.parquet(os.path.join(base, "table"))
 

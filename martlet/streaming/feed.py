@@ -28,14 +28,17 @@ FEED = "order_status_updates"
 
 
 def read_feed_stream(spark: SparkSession, data_dir: str, table: str = FEED,
-                     files_per_trigger: int | None = None) -> DataFrame:
+                     files_per_trigger: int | None = None, bytes_per_trigger: int | None = None) -> DataFrame:
     """The status feed stored as ``<table>.parquet``, a file or a folder of parts, read as a stream.
 
-    New parts landing in the folder are picked up by later micro-batches.
+    New parts landing in the folder are picked up by later micro-batches.  One
+    micro-batch takes all that waits, or up to so many parts or bytes (one part at least).
     """
     reader = spark.readStream.schema(RAW_SCHEMAS[FEED])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     # A stream reads a single file only through a pattern; this one matches the table's own name alone.
     return reader.parquet(f"{data_dir}/{table}.parque[t]")
 

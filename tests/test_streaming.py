@@ -119,3 +119,24 @@ def test_feed_may_be_a_folder_of_parts(spark, sf0001, tmp_path):
     land_feed(read_feed_stream(spark, str(tmp_path / "in")), str(tmp_path / "out"), str(tmp_path / "state")).awaitTermination()
     landed = read_landed(spark, str(tmp_path / "out"))
     assert landed.count() == events.select("update_id").distinct().count() > 0
+
+
+def test_watermarked_counts_take_small_parts_together(spark, tmp_path):
+    rows = _events()
+    _land(spark, tmp_path, rows, [(i, i + 1) for i in range(len(rows))])
+    counts = S.status_feed_watermarked(spark, str(tmp_path))
+    base = counts.inputFiles()[0].removeprefix("file://").split("/table/")[0]
+    commits = [c for c in os.listdir(os.path.join(base, "checkpoint", "commits")) if c.isdigit()]
+    assert len(commits) <= 2  # the whole feed, and the windows that its watermark closes
+    assert counts.where("order_status = 'created'").agg({"events": "sum"}).first()[0] == 3
+
+
+def test_watermark_drops_events_of_finished_hours(spark, tmp_path):
+    # Made-up feed events for the test: the last comes two days late.
+    t, h = dt.datetime(2023, 7, 1, 10), dt.timedelta(hours=1)
+    rows = [(1, 1, "created", t, t), (2, 2, "created", t + 24 * h, t + 24 * h), (3, 3, "created", t + 48 * h, t + 48 * h), (4, 4, "created", t, t + 49 * h)]
+    _land(spark, tmp_path / "in", rows, [(i, i + 1) for i in range(4)])
+    stream = feed.read_feed_stream(spark, str(tmp_path / "in"), bytes_per_trigger=1)
+    feed.track_hourly_final(stream, str(tmp_path / "t"), str(tmp_path / "c")).awaitTermination()
+    got = sorted((r.window_start, r.events) for r in spark.read.parquet(str(tmp_path / "t")).collect())
+    assert got == [(t, 1), (t + 24 * h, 1)]
