@@ -246,10 +246,11 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = rows.select("doc", "text")
     runs = texts.mapInArrow(_scan(length), _ROW)
     settled = stored(runs.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_settle(length), _ROW), "runs")
-    by_doc = rows.repartition("doc")  # one exchange of the texts serves both joins
+    # One exchange of the texts serves both joins, as both read the same columns and rows of it.
+    by_doc = rows.where(F.col("doc").isNotNull()).repartition("doc")
     unclear = (settled.where(F.col("kind") == _UNCLEAR).groupBy("doc")
                .agg(F.collect_list(F.struct("start", "size")).alias("runs")))
-    edges = (by_doc.select("doc", "text").join(unclear, "doc").mapInArrow(_strings(length), _ROW)
+    edges = (by_doc.join(unclear, "doc").mapInArrow(_strings(length), _ROW)
              .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare(length), _ROW))
     cuts = (settled.where(F.col("kind") == _REPEAT).unionByName(edges).groupBy("doc")
             .agg(F.collect_list(F.struct("start", "size")).alias("cuts")))

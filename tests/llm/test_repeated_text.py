@@ -53,3 +53,22 @@ def test_empty_table_and_repeated_rows(spark):
     rows = [(1, "word " * 50), (1, "word " * 50), (None, None)]
     got = without_repeats(spark.createDataFrame(rows, schema)).collect()
     assert len(got) == 3 and sorted(r.n_removed for r in got) == [0, 245, 250]
+
+
+def test_texts_move_once(spark, tmp_path, capsys):
+    pick = random.Random(7)
+    words = lambda n: " ".join("".join(pick.choices("abcdef", k=pick.randint(1, 9))) for _ in range(n))
+    passage = words(40)
+    rows = [(i, words(20) + passage + words(20)) for i in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    off = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    for name in off:
+        spark.conf.set(name, "-1")  # as for a table too large to broadcast
+    try:
+        left = without_repeats(spark.read.parquet(str(tmp_path / "docs")))
+        assert sum(r.n_removed > 0 for r in left.collect()) == 39
+        left.explain()
+    finally:
+        for name in off:
+            spark.conf.unset(name)
+    assert "ReusedExchange" in capsys.readouterr().out
