@@ -171,9 +171,16 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     replaced.
     """
     folder, returned = folder or tokenizer_folder(), [c for c in returned or [id_col] if c != result]
-    models = docs if good is None else docs.join(good.select(id_col), id_col, "left_semi")
-    models = measured(models, text_col, lang_col, folder, []).where(~F.col("base_failed"))
-    rows = _with_quartiles(measured(docs, text_col, lang_col, folder, returned), models)
+    # Good documents are picked from the measures, so that no join has to move texts.
+    columns = returned if id_col in returned else [*returned, id_col]
+    rows, key = measured(docs, text_col, lang_col, folder, columns), f"c{columns.index(id_col)}"
+    if text_col in columns:
+        models, key = measured(docs, text_col, lang_col, folder, [id_col]), "c0"
+    else:
+        rows = models = stored(rows, "quality-measures")
+    if good is not None:
+        models = models.join(good.select(F.col(id_col).alias(key)), key, "left_semi")
+    rows = _with_quartiles(rows, models.where(~F.col("base_failed")))
     outside = F.lit(False)
     for name, (under, over) in MEASURES.items():
         value, (low, middle, high) = F.round(name, 3), (F.col(f"q_{name}")[i] for i in range(3))
