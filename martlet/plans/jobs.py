@@ -53,13 +53,16 @@ def build_marts(spark: SparkSession, raw: dict[str, str], target_dir: str) -> Da
     """Register the three staging views, then write the order mart and the delivery mart from it.
 
     ``raw`` names the paths of ``shop_orders``, ``order_items`` and ``customers``.
+    Returns (model_name, kind, row_count).  A view's rows are counted only when its
+    line of the report is read, so a caller that needs the tables' counts scans no view.
     """
     _staging_views(spark, raw)
     mart, n = _written(facts.mart_order_metrics(spark.table("stg_orders"), spark.table("stg_order_items")), target_dir, "mart_order_metrics")
-    rows = [(name, "view", spark.table(name).count()) for name in staging.MODELS]
-    rows += [("mart_order_metrics", "table", n),
-             ("mart_delivery_quality", "table", write_table(facts.mart_delivery_quality(mart), target_dir, "mart_delivery_quality"))]
-    return spark.createDataFrame(rows, "model_name string, kind string, row_count bigint")
+    tables = [("mart_order_metrics", "table", n),
+              ("mart_delivery_quality", "table", write_table(facts.mart_delivery_quality(mart), target_dir, "mart_delivery_quality"))]
+    views = [spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("model_name"), F.lit("view").alias("kind"), "row_count")
+             for name in staging.MODELS]
+    return reduce(DataFrame.unionByName, (*views, spark.createDataFrame(tables, "model_name string, kind string, row_count bigint")))
 
 
 def publish_views(spark: SparkSession, raw: dict[str, str], target_dir: str) -> DataFrame:

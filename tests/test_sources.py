@@ -84,6 +84,21 @@ def test_marts_build_and_views(spark, odd_dir):
     assert spark.table("v_monthly_performance").count() == views["v_monthly_performance"]
 
 
+def test_marts_report_scans_no_view_for_the_tables_counts(spark, tmp_path):
+    folder = str(tmp_path)
+    order = lambda i, status: (i, 1, status, *[None] * 5)
+    write_table(spark.createDataFrame([order(1, "delivered"), order(1, "delivered"), order(2, None), order(None, "created")], RAW_SCHEMAS["shop_orders"]), folder, "shop_orders")
+    write_table(spark.createDataFrame([(1, 1, 5, 5, None, 2.5, 0.5), (2, 1, 5, 5, None, None, 0.5)], RAW_SCHEMAS["order_items"]), folder, "order_items")
+    write_table(spark.createDataFrame([], RAW_SCHEMAS["customers"]), folder, "customers")
+    report = jobs.build_marts(spark, {n: stored_path(folder, n) for n in jobs.MART_TABLES}, str(tmp_path / "marts"))
+    assert [tuple(r) for r in report.collect()] == [
+        ("stg_orders", "view", 3), ("stg_order_items", "view", 1), ("stg_customers", "view", 0),
+        ("mart_order_metrics", "table", 1), ("mart_delivery_quality", "table", 1)]
+    scans = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("parquet")
+    assert scans(report) == 3
+    assert scans(report.where("kind = 'table'")) == 0
+
+
 def test_reordered_header_and_failed_reload(spark, tmp_path):
     source, target = tmp_path / "in", tmp_path / "out"
     source.mkdir()
