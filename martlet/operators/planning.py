order_wide_table: count products and sellers without copying lines

Symptom: The wide order table shuffled 281 MB for 0.10 GB of input, two thirds of it to sum up order lines.
Evidence: Counting products and sellers together made three rows of every line. Lines alone were shuffled three times, with 42, 95 and 50 MB.
Fix: Lines are dealt by order and product once, which serves both the removal of repeated lines and a mark on one line per product. Sums per seller are then summed per order, so one plain sum gives both counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 482 -> 462 s, shuffle 2.89 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.88 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 537 -> 453 MB; at 6 GB of input CPU 1860 -> 1436 s, shuffle 17.61 -> 11.08 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 5.27 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 906 -> 805 MB; with hot keys, at 1 GB of input CPU 516 -> 410 s, shuffle 2.84 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.88 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 537 -> 453 MB.

@@ -82,6 +82,25 @@ def monthly_value_drift(orders: DataFrame, payments: DataFrame, items: DataFrame
         "column_name", "month", "rows", "drift", "new_values")
 
 
+def _lines_per_order(items: DataFrame) -> DataFrame:
+    """Per order: its distinct lines, products and sellers, and its exact revenue and freight.
+
+    Two distinct counts in one aggregate would copy every line for each of them.
+    Here one line per product is marked, and sums per seller are summed again per
+    order.  Lines are dealt by order and product, which serves both the removal of
+    repeated lines and the marks, and spreads an order with very many lines.
+    """
+    lines = distinct_lines(items.repartition("order_id", "product_id"))
+    of_product = Window.partitionBy("order_id", "product_id").orderBy("seller_id")
+    marked = lines.withColumn("first", F.col("product_id").isNotNull() & (F.row_number().over(of_product) == 1))
+    per_seller = marked.groupBy("order_id", "seller_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if("first").alias("products"),
+        F.sum(money("price")).alias("revenue"), F.sum(money("freight_value")).alias("freight"))
+    return per_seller.groupBy("order_id").agg(
+        F.sum("lines").alias("lines"), F.sum("products").alias("products"), F.count("seller_id").alias("sellers"),
+        round_money(F.sum("revenue")).alias("revenue"), round_money(F.sum("freight")).alias("freight"))
+
+
 def order_wide_table(orders: DataFrame, items: DataFrame, customers: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
     """One row per order with its customer, and its lines, payments and reviews summed up.
 
@@ -91,9 +110,7 @@ def order_wide_table(orders: DataFrame, items: DataFrame, customers: DataFrame,
     status = F.col("order_status")
     furthest = F.min(F.when(status.isNotNull(), F.struct((-status_stage(status)).alias("stage"), status.alias("order_status"))))
     states = orders.where("order_id IS NOT NULL").groupBy("order_id").agg(furthest["order_status"].alias("order_status"))
-    lines = distinct_lines(items).groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_distinct("product_id").alias("products"), F.count_distinct("seller_id").alias("sellers"),
-        round_money(F.sum(money("price"))).alias("revenue"), round_money(F.sum(money("freight_value"))).alias("freight"))
+    lines = _lines_per_order(items)
     paid = payments.groupBy("order_id").agg(round_money(F.sum(money("payment_value"))).alias("paid"))
     scores = reviews.select("review_id", "order_id", "review_score").distinct().groupBy("order_id").agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("review_score").alias("avg_score"))

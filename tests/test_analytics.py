@@ -6,7 +6,9 @@ import math
 
 import pytest
 
+from martlet.operators import planning
 from martlet.plans import analytics as A
+from martlet.sources.schemas import RAW_SCHEMAS
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -39,3 +41,21 @@ CASES = [
 def test_matches_sql(spark, request, folder, plan, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(rows_of_spark(plan(spark, data_dir)), rows_of_duck(duck(data_dir), sql))
+
+
+def _wide(spark, orders=(), items=()):
+    """The wide order table of a few made-up orders and lines, without customers, payments and reviews."""
+    rows = {"shop_orders": orders, "order_items": items}
+    return planning.order_wide_table(*(spark.createDataFrame(list(rows.get(t, ())), RAW_SCHEMAS[t])
+                                       for t in ("shop_orders", "order_items", "customers", "payments", "reviews")))
+
+
+def test_wide_table_counts_products_and_sellers_without_copying_lines(spark):
+    wide = _wide(spark, [(i, 1, "delivered", *[None] * 5) for i in (1, 2, 3)], [
+        (1, 1, 5, 7, None, 10.0, 1.0), (1, 1, 5, 7, None, 10.0, 1.0),  # a repeated line counts once
+        (1, 2, 5, 8, None, 2.5, None), (1, 3, None, None, None, math.nan, 0.5), (1, 4, None, 7, None, 1.0, 0.25),
+        (2, 1, None, None, None, None, None), (None, 1, 5, 7, None, 99.0, 9.0)])
+    found = wide.select("order_id", "lines", "products", "sellers", "revenue", "freight").orderBy("order_id").collect()
+    assert [(*r[:4], str(r.revenue), str(r.freight)) for r in found] == [
+        (1, 4, 1, 2, "13.50", "1.75"), (2, 1, 0, 0, "0.00", "0.00"), (3, 0, 0, 0, "0.00", "0.00")]
+    assert "Expand" not in wide._jdf.queryExecution().optimizedPlan().toString()
