order_wide_table: read the orders once for times and status

Symptom: The wide order table scanned and shuffled the orders twice, then joined the two results on the order id.
Evidence: On 0.10 GB, 501,467 rows were read again for the status alone, and the query read 3,979,313 rows and shuffled 184 MB.
Fix: order_facts takes further aggregates, so the furthest status comes from the same pass as the customer and the times.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 482 -> 462 s, shuffle 2.89 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.88 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 537 -> 453 MB; at 6 GB of input CPU 1860 -> 1436 s, shuffle 17.61 -> 11.08 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 5.27 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 906 -> 805 MB; with hot keys, at 1 GB of input CPU 516 -> 410 s, shuffle 2.84 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.88 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 537 -> 453 MB.

@@ -7,13 +7,16 @@ smallest id), so every analysis starts from the same entities.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def order_facts(orders: DataFrame) -> DataFrame:
+def order_facts(orders: DataFrame, *more: Column) -> DataFrame:
     """Per non-NULL ``order_id``: smallest customer, earliest purchase, approval,
-    carrier hand-over and estimate, and latest delivery."""
+    carrier hand-over and estimate, and latest delivery.
+
+    Aggregates given as ``more`` come from the same pass over the orders.
+    """
     return orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.min("customer_id").alias("customer_id"),
         F.min("order_purchase_timestamp").alias("purchase"),
@@ -21,6 +24,7 @@ def order_facts(orders: DataFrame) -> DataFrame:
         F.min("order_delivered_carrier_date").alias("carrier"),
         F.max("order_delivered_customer_date").alias("delivered"),
         F.min("order_estimated_delivery_date").alias("estimated"),
+        *more,
     )
 
 

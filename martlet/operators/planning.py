@@ -109,12 +109,11 @@ def order_wide_table(orders: DataFrame, items: DataFrame, customers: DataFrame,
     """
     status = F.col("order_status")
     furthest = F.min(F.when(status.isNotNull(), F.struct((-status_stage(status)).alias("stage"), status.alias("order_status"))))
-    states = orders.where("order_id IS NOT NULL").groupBy("order_id").agg(furthest["order_status"].alias("order_status"))
     lines = _lines_per_order(items)
     paid = payments.groupBy("order_id").agg(round_money(F.sum(money("payment_value"))).alias("paid"))
     scores = reviews.select("review_id", "order_id", "review_score").distinct().groupBy("order_id").agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("review_score").alias("avg_score"))
-    wide = order_facts(orders).join(states, "order_id")
+    wide = order_facts(orders, furthest["order_status"].alias("order_status"))
     for part in (lines, paid, scores):
         wide = wide.join(part, "order_id", "left")
     wide = wide.join(customer_facts(customers).select("customer_id", "customer_state"), "customer_id", "left")

@@ -9,6 +9,7 @@ import pytest
 from martlet.operators import planning
 from martlet.plans import analytics as A
 from martlet.sources.schemas import RAW_SCHEMAS
+from martlet.sources.tables import read_tables
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -59,3 +60,17 @@ def test_wide_table_counts_products_and_sellers_without_copying_lines(spark):
     assert [(*r[:4], str(r.revenue), str(r.freight)) for r in found] == [
         (1, 4, 1, 2, "13.50", "1.75"), (2, 1, 0, 0, "0.00", "0.00"), (3, 0, 0, 0, "0.00", "0.00")]
     assert "Expand" not in wide._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_wide_table_reads_each_table_once(spark, odd_dir):
+    tables = read_tables(spark, odd_dir, "shop_orders", "order_items", "customers", "payments", "reviews")
+    plan = planning.order_wide_table(*tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == len(tables)
+
+
+def test_wide_table_takes_the_furthest_status_of_repeated_orders(spark):
+    wide = _wide(spark, [(i, customer, status, *[None] * 5) for i, customer, status in (
+        (1, 5, "created"), (1, 4, "shipped"), (1, None, None), (2, 1, "delivered"), (2, 1, "canceled"),
+        (3, None, None), (4, 1, "unheard of"), (4, 1, None), (None, 1, "delivered"))])
+    assert sorted(tuple(r) for r in wide.select("order_id", "customer_id", "order_status").collect()) == [
+        (1, 4, "shipped"), (2, 1, "canceled"), (3, None, None), (4, 1, "unheard of")]
