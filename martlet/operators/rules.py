@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -289,15 +289,12 @@ def summarize(results: DataFrame) -> DataFrame:
         F.count_if(~F.col("success")).alias("failed_rules"),
         F.bool_and("success").alias("success"),
     )
-    passed = per_table.agg(F.count_if("success")).scalar()
-    total = per_table.agg(F.count(F.lit(1))).scalar()
-    failed = per_table.agg(
-        F.array_sort(F.collect_list(F.when(~F.col("success"), F.col("table_name"))))
-    ).scalar()
+    tables = Window.partitionBy()  # one row per table, whatever their size
+    failed = F.collect_list(F.when(~F.col("success"), F.col("table_name"))).over(tables)
     return per_table.select(
         "table_name", "suite",
         F.col("rules").cast("bigint"), F.col("failed_rules").cast("bigint"), "success",
-        passed.cast("bigint").alias("tables_passed"),
-        total.cast("bigint").alias("tables_total"),
-        failed.alias("failed_tables"),
+        F.count_if("success").over(tables).cast("bigint").alias("tables_passed"),
+        F.count(F.lit(1)).over(tables).cast("bigint").alias("tables_total"),
+        F.array_sort(failed).alias("failed_tables"),
     )

@@ -34,6 +34,18 @@ def test_matches_sql(spark, request, folder, plan, sql):
     assert_same_rows(rows_of_spark(plan(spark, data_dir)), rows_of_duck(duck(data_dir), sql))
 
 
+def test_summary_reads_the_results_once(spark, tmp_path):
+    row = lambda table, success: Row(table_name=table, suite=f"{table}_suite", success=success)
+    rows = [row("b", False), row("b", True), row("a", True), row("c", None), row("d", False), row(None, False)]
+    spark.createDataFrame(rows, "table_name string, suite string, success boolean").write.parquet(str(tmp_path / "results"))
+    summary = rules.summarize(spark.read.parquet(str(tmp_path / "results")))
+    assert sorted((tuple(r) for r in summary.collect()), key=str) == sorted((
+        (table, f"{table}_suite", n, failed, success, 1, 5, ["b", "d"]) for table, n, failed, success in (
+            ("a", 1, 0, True), ("b", 2, 1, False), ("c", 1, 0, None), ("d", 1, 1, False), (None, 1, 1, False))), key=str)
+    assert summary._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+    assert rules.summarize(spark.read.parquet(str(tmp_path / "results")).limit(0)).count() == 0
+
+
 def test_suite_has_fifteen_rules_and_summary_agrees(spark, odd_dir):
     res = quality.validate_suite(spark, odd_dir)
     rows = res.collect()
